@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.numeric import MONEY
-from tidemart.functions.text import blank_to_null, clean_lower, clean_upper, utf8_prefix
 from tidemart.sources.tables import RawTables
 
 TS = "timestamp_ntz"
@@ -32,87 +31,136 @@ CATEGORY_WIDTH = 255
 LOOKUP_BROADCAST_LIMIT = 10_000
 
 
-def _nb(name: str):
-    return blank_to_null(F.col(name))
+def nb_sql(col: str) -> str:
+    """Spark SQL text of :func:`blank_to_null` for one column."""
+    return f"CASE WHEN {col} RLIKE '[^ \\\\t\\\\r\\\\n]' THEN {col} END"
+
+
+def cut_sql(expr: str, width: int) -> str:
+    """Spark SQL text of :func:`utf8_prefix`: the longest whole-character prefix of at most
+    ``width`` UTF-8 bytes."""
+    cuts = []
+    for w in range(width, max(width - 4, 0), -1):
+        piece = f"CAST(substring(encode({expr}, 'UTF-8'), 1, {w}) AS STRING)"
+        cuts.append(f"CASE WHEN is_valid_utf8({piece}) THEN {piece} END")
+    return f"CASE WHEN octet_length({expr}) <= {width} THEN {expr} ELSE coalesce({', '.join(cuts)}) END"
+
+
+def _typed(col: str, type_name: str) -> str:
+    return f"CAST({nb_sql(col)} AS {type_name})"
+
+
+# Each staging model as (source table, [(Spark SQL expression, output name), ...]). The same
+# text feeds the DataFrame path (``selectExpr``) and published catalog views, so a view and a
+# job can never drift apart.
+STAGING_SELECTS: dict[str, tuple[str, list[tuple[str, str]]]] = {
+    "stg_orders": ("raw_orders", [
+        (nb_sql("order_id"), "order_id"),
+        (nb_sql("customer_id"), "customer_id"),
+        (f"lower(trim({nb_sql('order_status')}))", "order_status"),
+        (_typed("order_purchase_timestamp", TS), "order_purchase_ts"),
+        (_typed("order_approved_at", TS), "order_approved_ts"),
+        (_typed("order_delivered_carrier_date", TS), "order_delivered_carrier_ts"),
+        (_typed("order_delivered_customer_date", TS), "order_delivered_customer_ts"),
+        (_typed("order_estimated_delivery_date", TS), "order_estimated_delivery_ts"),
+    ]),
+    "stg_order_items": ("raw_order_items", [
+        (nb_sql("order_id"), "order_id"),
+        (_typed("order_item_id", "INT"), "order_item_id"),
+        (nb_sql("product_id"), "product_id"),
+        (nb_sql("seller_id"), "seller_id"),
+        (_typed("shipping_limit_date", TS), "shipping_limit_ts"),
+        (_typed("price", MONEY), "price"),
+        (_typed("freight_value", MONEY), "freight_value"),
+    ]),
+    "stg_customers": ("raw_customers", [
+        (nb_sql("customer_id"), "customer_id"),
+        (nb_sql("customer_unique_id"), "customer_unique_id"),
+        (f"lower(trim({nb_sql('customer_city')}))", "customer_city"),
+        (f"upper(trim({nb_sql('customer_state')}))", "customer_state"),
+    ]),
+    "stg_sellers": ("raw_sellers", [
+        (nb_sql("seller_id"), "seller_id"),
+        (f"lower(trim({nb_sql('seller_city')}))", "seller_city"),
+        (f"upper(trim({nb_sql('seller_state')}))", "seller_state"),
+    ]),
+    "stg_payments": ("raw_order_payments", [
+        (nb_sql("order_id"), "order_id"),
+        (_typed("payment_sequential", "INT"), "payment_sequential"),
+        (f"lower(trim({nb_sql('payment_type')}))", "payment_type"),
+        (_typed("payment_installments", "INT"), "payment_installments"),
+        (_typed("payment_value", MONEY), "payment_value"),
+    ]),
+    "stg_reviews": ("raw_order_reviews", [
+        (nb_sql("review_id"), "review_id"),
+        (nb_sql("order_id"), "order_id"),
+        (_typed("review_score", "INT"), "review_score"),
+        (cut_sql(nb_sql("review_comment_title"), TITLE_WIDTH), "review_comment_title"),
+        (cut_sql(nb_sql("review_comment_message"), MESSAGE_WIDTH), "review_comment_message"),
+        (_typed("review_creation_date", TS), "review_creation_ts"),
+        (_typed("review_answer_timestamp", TS), "review_answer_ts"),
+    ]),
+    "stg_category_translation": ("category_translation", [
+        (cut_sql("product_category_name", CATEGORY_WIDTH), "product_category_name"),
+        (cut_sql("product_category_name_english", CATEGORY_WIDTH),
+         "product_category_name_english"),
+    ]),
+    "stg_products": ("raw_products", [
+        (nb_sql("product_id"), "product_id"),
+        (nb_sql("product_category_name"), "product_category_name_pt"),
+        (_typed("product_name_lenght", "INT"), "product_name_length"),
+        (_typed("product_description_lenght", "INT"), "product_description_length"),
+        (_typed("product_photos_qty", "INT"), "product_photos_qty"),
+        (_typed("product_weight_g", "INT"), "product_weight_g"),
+        (_typed("product_length_cm", "INT"), "product_length_cm"),
+        (_typed("product_height_cm", "INT"), "product_height_cm"),
+        (_typed("product_width_cm", "INT"), "product_width_cm"),
+    ]),
+}
+
+PRODUCT_COLUMNS = ["product_id", "product_category_name_pt", "product_category_name_en",
+                   "product_name_length", "product_description_length", "product_photos_qty",
+                   "product_weight_g", "product_length_cm", "product_height_cm",
+                   "product_width_cm"]
+
+
+def _select(model: str, source: DataFrame) -> DataFrame:
+    return source.selectExpr(*[f"{expr} AS {name}" for expr, name in STAGING_SELECTS[model][1]])
 
 
 def stage_orders(raw_orders: DataFrame) -> DataFrame:
     """Clean status (trimmed, lower-case) and five timestamps without zone."""
-    return raw_orders.select(
-        _nb("order_id").alias("order_id"),
-        _nb("customer_id").alias("customer_id"),
-        clean_lower(_nb("order_status")).alias("order_status"),
-        _nb("order_purchase_timestamp").cast(TS).alias("order_purchase_ts"),
-        _nb("order_approved_at").cast(TS).alias("order_approved_ts"),
-        _nb("order_delivered_carrier_date").cast(TS).alias("order_delivered_carrier_ts"),
-        _nb("order_delivered_customer_date").cast(TS).alias("order_delivered_customer_ts"),
-        _nb("order_estimated_delivery_date").cast(TS).alias("order_estimated_delivery_ts"),
-    )
+    return _select("stg_orders", raw_orders)
 
 
 def stage_order_items(raw_items: DataFrame) -> DataFrame:
     """Integer line number, shipping-limit timestamp, decimal price and freight."""
-    return raw_items.select(
-        _nb("order_id").alias("order_id"),
-        _nb("order_item_id").cast("int").alias("order_item_id"),
-        _nb("product_id").alias("product_id"),
-        _nb("seller_id").alias("seller_id"),
-        _nb("shipping_limit_date").cast(TS).alias("shipping_limit_ts"),
-        _nb("price").cast(MONEY).alias("price"),
-        _nb("freight_value").cast(MONEY).alias("freight_value"),
-    )
+    return _select("stg_order_items", raw_items)
 
 
 def stage_customers(raw_customers: DataFrame) -> DataFrame:
     """Both ids kept; city trimmed and lower-cased, state trimmed and upper-cased."""
-    return raw_customers.select(
-        _nb("customer_id").alias("customer_id"),
-        _nb("customer_unique_id").alias("customer_unique_id"),
-        clean_lower(_nb("customer_city")).alias("customer_city"),
-        clean_upper(_nb("customer_state")).alias("customer_state"),
-    )
+    return _select("stg_customers", raw_customers)
 
 
 def stage_sellers(raw_sellers: DataFrame) -> DataFrame:
     """City trimmed and lower-cased, state trimmed and upper-cased."""
-    return raw_sellers.select(
-        _nb("seller_id").alias("seller_id"),
-        clean_lower(_nb("seller_city")).alias("seller_city"),
-        clean_upper(_nb("seller_state")).alias("seller_state"),
-    )
+    return _select("stg_sellers", raw_sellers)
 
 
 def stage_payments(raw_payments: DataFrame) -> DataFrame:
     """Lower-case payment type, integer sequence and instalments, decimal value."""
-    return raw_payments.select(
-        _nb("order_id").alias("order_id"),
-        _nb("payment_sequential").cast("int").alias("payment_sequential"),
-        clean_lower(_nb("payment_type")).alias("payment_type"),
-        _nb("payment_installments").cast("int").alias("payment_installments"),
-        _nb("payment_value").cast(MONEY).alias("payment_value"),
-    )
+    return _select("stg_payments", raw_payments)
 
 
 def stage_reviews(raw_reviews: DataFrame) -> DataFrame:
     """Integer score, title and message cut to their byte widths, two timestamps."""
-    return raw_reviews.select(
-        _nb("review_id").alias("review_id"),
-        _nb("order_id").alias("order_id"),
-        _nb("review_score").cast("int").alias("review_score"),
-        utf8_prefix(_nb("review_comment_title"), TITLE_WIDTH).alias("review_comment_title"),
-        utf8_prefix(_nb("review_comment_message"), MESSAGE_WIDTH).alias("review_comment_message"),
-        _nb("review_creation_date").cast(TS).alias("review_creation_ts"),
-        _nb("review_answer_timestamp").cast(TS).alias("review_answer_ts"),
-    )
+    return _select("stg_reviews", raw_reviews)
 
 
 def stage_category_translation(lookup: DataFrame) -> DataFrame:
     """Both names cut to 255 bytes on a character boundary; no trim, no case change."""
-    return lookup.select(
-        utf8_prefix("product_category_name", CATEGORY_WIDTH).alias("product_category_name"),
-        utf8_prefix("product_category_name_english", CATEGORY_WIDTH)
-        .alias("product_category_name_english"),
-    )
+    return _select("stg_category_translation", lookup)
 
 
 def stage_products(raw_products: DataFrame, staged_lookup: DataFrame,
@@ -128,25 +176,28 @@ def stage_products(raw_products: DataFrame, staged_lookup: DataFrame,
         F.col("product_category_name_english").alias("_lookup_english"))
     if broadcast_lookup:
         lookup = F.broadcast(lookup)
-    products = raw_products.select(
-        _nb("product_id").alias("product_id"),
-        _nb("product_category_name").alias("product_category_name_pt"),
-        _nb("product_name_lenght").cast("int").alias("product_name_length"),
-        _nb("product_description_lenght").cast("int").alias("product_description_length"),
-        _nb("product_photos_qty").cast("int").alias("product_photos_qty"),
-        _nb("product_weight_g").cast("int").alias("product_weight_g"),
-        _nb("product_length_cm").cast("int").alias("product_length_cm"),
-        _nb("product_height_cm").cast("int").alias("product_height_cm"),
-        _nb("product_width_cm").cast("int").alias("product_width_cm"),
-    )
+    products = _select("stg_products", raw_products)
     joined = products.join(lookup, products.product_category_name_pt == lookup._lookup_name,
                            "left")
-    return joined.select(
-        "product_id", "product_category_name_pt",
-        F.coalesce(F.col("_lookup_english"), F.lit("unknown")).alias("product_category_name_en"),
-        "product_name_length", "product_description_length", "product_photos_qty",
-        "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
-    )
+    return joined.withColumn(
+        "product_category_name_en",
+        F.coalesce(F.col("_lookup_english"), F.lit("unknown"))).select(*PRODUCT_COLUMNS)
+
+
+def staging_view_sql(model: str, raw_namespace: str, staging_namespace: str,
+                     broadcast_lookup: bool = True) -> str:
+    """``SELECT`` text of a staging model over catalog tables, for a published view."""
+    source, columns = STAGING_SELECTS[model]
+    select = ", ".join(f"{expr} AS {name}" for expr, name in columns)
+    if model != "stg_products":
+        return f"SELECT {select} FROM {raw_namespace}.{source}"
+    hint = "/*+ BROADCAST(t) */ " if broadcast_lookup else ""
+    return (f"SELECT {hint}p.product_id, p.product_category_name_pt, "
+            f"coalesce(t.product_category_name_english, 'unknown') AS product_category_name_en, "
+            + ", ".join(f"p.{c}" for c in PRODUCT_COLUMNS[3:])
+            + f" FROM (SELECT {select} FROM {raw_namespace}.{source}) p "
+            f"LEFT JOIN {staging_namespace}.stg_category_translation t "
+            f"ON p.product_category_name_pt = t.product_category_name")
 
 
 def lookup_fits_broadcast(lookup: DataFrame, limit: int = LOOKUP_BROADCAST_LIMIT) -> bool:

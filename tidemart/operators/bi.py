@@ -14,29 +14,72 @@ from pyspark.sql import functions as F
 from tidemart.operators.marts import MART_SQL_CTES, Marts, marts
 
 
+# Each dashboard view as (mart, [(Spark SQL expression, output name), ...]); the same text
+# builds the DataFrame and the published catalog view.
+BI_SELECTS: dict[str, tuple[str, list[tuple[str, str]]]] = {
+    "bi_daily_sales_overview": ("mart_daily_sales", [
+        ("order_date", "order_date"),
+        ("lpad(CAST(year(order_date) AS STRING), 4, '0')", "order_year_text"),
+        ("lpad(CAST(month(order_date) AS STRING), 2, '0')", "order_month_text"),
+        ("year(order_date)", "order_year"),
+        ("month(order_date)", "order_month"),
+        ("order_count", "order_count"),
+        ("line_item_count", "line_item_count"),
+        ("product_revenue", "product_revenue"),
+        ("freight_revenue", "freight_revenue"),
+        ("gross_revenue", "total_revenue"),
+        ("avg_order_value", "avg_order_value"),
+    ]),
+    "bi_product_performance": ("mart_product_performance", [
+        ("product_id", "product_id"),
+        ("product_category_name_en", "product_category_name"),
+        ("order_count", "order_count"),
+        ("line_item_count", "total_quantity"),
+        ("product_revenue", "product_revenue"),
+        ("freight_revenue", "freight_revenue"),
+        ("gross_revenue", "total_revenue"),
+    ]),
+    "bi_customer_360": ("mart_customer_360", [
+        ("customer_unique_id", "customer_unique_id"),
+        ("first_order_date", "first_order_date"),
+        ("last_order_date", "last_order_date"),
+        ("total_orders", "total_orders"),
+        ("total_items", "total_items"),
+        ("lifetime_value", "total_revenue"),
+        ("avg_order_value", "avg_order_value"),
+        ("CAST(CASE WHEN total_orders > 1 THEN 1 ELSE 0 END AS INT)", "is_repeat_customer"),
+    ]),
+    "bi_seller_performance": ("mart_seller_performance", [
+        ("seller_id", "seller_id"),
+        ("seller_city", "seller_city"),
+        ("seller_state", "seller_state"),
+        ("order_count", "total_orders"),
+        ("line_item_count", "total_items"),
+        ("gross_revenue", "total_revenue"),
+        ("avg_review_score", "avg_review_score"),
+    ]),
+}
+
+
+def _select(view: str, mart: DataFrame) -> DataFrame:
+    return mart.selectExpr(*[f"{expr} AS {name}" for expr, name in BI_SELECTS[view][1]])
+
+
+def bi_view_sql(view: str, marts_namespace: str) -> str:
+    """``SELECT`` text of a dashboard view over the stored mart, for a published view."""
+    mart, columns = BI_SELECTS[view]
+    select = ", ".join(f"{expr} AS {name}" for expr, name in columns)
+    return f"SELECT {select} FROM {marts_namespace}.{mart}"
+
+
 def build_bi_daily_sales_overview(mart_daily_sales: DataFrame) -> DataFrame:
     """Daily sales with year and month as numbers and as text; the date key is dropped."""
-    d = F.col("order_date")
-    return mart_daily_sales.select(
-        "order_date",
-        F.lpad(F.year(d).cast("string"), 4, "0").alias("order_year_text"),
-        F.lpad(F.month(d).cast("string"), 2, "0").alias("order_month_text"),
-        F.year(d).alias("order_year"),
-        F.month(d).alias("order_month"),
-        "order_count", "line_item_count", "product_revenue", "freight_revenue",
-        F.col("gross_revenue").alias("total_revenue"),
-        "avg_order_value")
+    return _select("bi_daily_sales_overview", mart_daily_sales)
 
 
 def build_bi_product_performance(mart_product_performance: DataFrame) -> DataFrame:
     """Product performance with dashboard names; the key is dropped."""
-    return mart_product_performance.select(
-        "product_id",
-        F.col("product_category_name_en").alias("product_category_name"),
-        "order_count",
-        F.col("line_item_count").alias("total_quantity"),
-        "product_revenue", "freight_revenue",
-        F.col("gross_revenue").alias("total_revenue"))
+    return _select("bi_product_performance", mart_product_performance)
 
 
 def repeat_flag(total_orders: Column) -> Column:
@@ -46,22 +89,12 @@ def repeat_flag(total_orders: Column) -> Column:
 
 def build_bi_customer_360(mart_customer_360: DataFrame) -> DataFrame:
     """Customers with lifetime revenue as ``total_revenue`` and a repeat-customer flag."""
-    return mart_customer_360.select(
-        "customer_unique_id", "first_order_date", "last_order_date", "total_orders",
-        "total_items",
-        F.col("lifetime_value").alias("total_revenue"),
-        "avg_order_value",
-        repeat_flag(F.col("total_orders")).alias("is_repeat_customer"))
+    return _select("bi_customer_360", mart_customer_360)
 
 
 def build_bi_seller_performance(mart_seller_performance: DataFrame) -> DataFrame:
     """Seller performance with dashboard names; the key is dropped."""
-    return mart_seller_performance.select(
-        "seller_id", "seller_city", "seller_state",
-        F.col("order_count").alias("total_orders"),
-        F.col("line_item_count").alias("total_items"),
-        F.col("gross_revenue").alias("total_revenue"),
-        "avg_review_score")
+    return _select("bi_seller_performance", mart_seller_performance)
 
 
 def top_rows(df: DataFrame, order: list[Column], k: int = 10) -> DataFrame:

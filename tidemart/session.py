@@ -19,6 +19,8 @@ ENGINE_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Landing folders are named load_date=YYYY-MM-DD; keep that value as text.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 

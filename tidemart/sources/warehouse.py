@@ -28,7 +28,7 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, namespace)
+    return spark.catalog.tableExists(f"{namespace}.{name}")
 
 
 def register_external(spark: SparkSession, namespace: str, name: str, path: str,

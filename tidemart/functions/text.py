@@ -55,7 +55,7 @@ def utf8_prefix(col: Column | str, max_bytes: int) -> Column:
         cuts.append(F.when(F.is_valid_utf8(piece), piece))
     if max_bytes < 4:
         cuts.append(F.lit(""))
-    return F.when(F.octet_length(c) <= max_bytes, c).otherwise(F.coalesce(*cuts))
+    return F.when(F.octet_length(c) <= max_bytes, c).when(c.isNotNull(), F.coalesce(*cuts))
 
 
 def is_overlong(col: Column | str, max_bytes: int) -> Column:

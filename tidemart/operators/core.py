@@ -65,14 +65,15 @@ def build_dim_payment(stg_payments: DataFrame) -> DataFrame:
         "payment_value")
 
 
-# Order in which repeated exports of one (review, order) pair are ranked; the first row wins.
-REVIEW_VERSION_ORDER = [
-    F.col("review_answer_ts").desc_nulls_last(),
-    F.col("review_creation_ts").desc_nulls_last(),
-    F.col("review_score").desc_nulls_last(),
-    F.col("review_comment_title").asc_nulls_last(),
-    F.col("review_comment_message").asc_nulls_last(),
-]
+def review_version_order() -> list:
+    """Order in which repeated exports of one (review, order) pair are ranked; first wins."""
+    return [
+        F.col("review_answer_ts").desc_nulls_last(),
+        F.col("review_creation_ts").desc_nulls_last(),
+        F.col("review_score").desc_nulls_last(),
+        F.col("review_comment_title").asc_nulls_last(),
+        F.col("review_comment_message").asc_nulls_last(),
+    ]
 
 
 def build_dim_review(stg_reviews: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def build_dim_review(stg_reviews: DataFrame) -> DataFrame:
     Groups are tiny (a few exports per review), and the planner turns the row-number filter
     into a per-group limit applied before and after the shuffle.
     """
-    w = Window.partitionBy("review_id", "order_id").orderBy(*REVIEW_VERSION_ORDER)
+    w = Window.partitionBy("review_id", "order_id").orderBy(*review_version_order())
     ranked = (stg_reviews
               .where(F.col("review_id").isNotNull() & F.col("order_id").isNotNull())
               .withColumn("_rn", F.row_number().over(w))

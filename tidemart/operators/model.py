@@ -5,7 +5,7 @@ estimate, delivery time, status, item count, price, freight, number of sellers),
 reviews. The label is 1 when the order's mean review score is at most 2. Orders whose id ends
 in the hex digit ``f`` are held out as the test set (about 1/16 of orders, chosen by id so the
 split is stable across runs). A regularised logistic regression over standardised features
-is fitted; training and scoring are Spark ML stages, so features, trees and
+is fitted; training and scoring are Spark ML stages, so features, fitting and
 predictions are all computed in executors; the fitted pipeline is saved next to its test AUC.
 """
 

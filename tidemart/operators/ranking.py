@@ -25,7 +25,9 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One range per available core by default: balanced ranges, and the per-partition count
+    # table stays as small as the cluster.
+    n_parts = partitions or spark.sparkContext.defaultParallelism
     ranged = (df.repartitionByRange(n_parts, *order)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm.frames import free_names, read_table
+from tidemart.llm.frames import free_names, read_table, stored
 
 MAX_SHARE = 0.1
 MIN_PAGES = 5
@@ -46,9 +46,11 @@ def drop_boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "sou
     All rows and columns stay, also repeated rows. A null text stays null; a text made only of
     boilerplate becomes empty; rows without a host form one host of their own. ``counts`` names two
     more columns for the lines of the text and those dropped, replacing columns of these names.
+    The boilerplate keys are stored first, so that Spark knows their size and shuffles the texts
+    only when the keys are too many to broadcast.
     """
     host_name, keys_name, lines_name, kept_name = free_names(docs, "_host", "_keys", "_lines", "_kept")
-    found = boilerplate_lines(docs, text, host, max_share, min_pages).select(
+    found = stored(boilerplate_lines(docs, text, host, max_share, min_pages), "boilerplate").select(
         F.col("host").alias(host_name), F.col("line_keys").alias(keys_name))
     joined = docs.join(found, F.col(host).eqNullSafe(F.col(host_name)), "left")
     lines, keys = F.col(lines_name), F.col(keys_name)

@@ -1,81 +1,46 @@
 """Streaming count of orders per purchase day, with late rows sent to a side output.
 
-The stream reads the dated landing folder of the orders export as files arrive. A row is late
-when it lands more than ``late_after_days`` days after its purchase date; late rows, and rows
-without a purchase time, do not count and are written to a side output instead.
-
-State stays bounded: (day, order) pairs are deduplicated under a watermark on the purchase date,
-so the pairs of a day are dropped from state once no on-time row for that day can still land.
-The counts are emitted in update mode and upserted per micro-batch into the result folder under
-the batch id, so a batch replayed after a failure rewrites the same rows. Progress lives in the
-checkpoint folders; a restart resumes at the first unprocessed file.
+A row is late when it lands more than ``late_after_days`` days after its purchase date; late rows,
+and rows without a purchase time, do not count and are stored in a side output instead. Of the
+others, each order counts once a day, however many versions and repeats of it arrive and when.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemart.streaming.seen import remember, run_batches, write_batch
+
 LATE_AFTER_DAYS = 7
 
 
-def _purchase_date():
+def _purchase_date() -> Column:
     text = F.when(F.col("order_purchase_timestamp").rlike("[^ \\t\\r\\n]"),
                   F.col("order_purchase_timestamp"))
     return F.to_date(text.cast("timestamp_ntz"))
 
 
-def _upsert_batch(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(output))
-    return write
-
-
-def latest_counts(spark: SparkSession, output: str, key: str) -> DataFrame:
-    """The newest emitted row per ``key`` across all micro-batches of an upsert output."""
-    emitted = spark.read.parquet(output)
-    w = Window.partitionBy(key).orderBy(F.col("batch_id").cast("long").desc())
-    return (emitted.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .drop("_rn", "batch_id"))
-
-
 def run_daily_orders(spark: SparkSession, landing: str, schema: StructType, work: str,
                      late_after_days: int = LATE_AFTER_DAYS,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every landed orders file not processed yet and return the per-day counts.
 
-    ``landing`` holds ``load_date=<D>`` folders; ``work`` holds the checkpoints, the result
-    and the late-row side output. Files are expected to land in load-date order.
+    ``landing`` holds ``load_date=<D>`` folders; ``work`` holds the checkpoint, the counted orders,
+    the counts and the late rows.
     """
-    reader = spark.readStream.schema(schema).option("basePath", landing)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(landing).select(
-        "order_id", "load_date", _purchase_date().alias("order_date"))
-    rows = rows.withColumn("load_day", F.to_date("load_date"))
-    on_time = (F.col("order_date").isNotNull()
-               & (F.datediff("load_day", "order_date") <= late_after_days))
-
-    late = rows.where(~on_time | F.col("order_date").isNull())
-    late_query = (late.writeStream.format("parquet")
-                  .option("checkpointLocation", f"{work}/checkpoints/late")
-                  .option("path", f"{work}/late_rows")
-                  .trigger(availableNow=True).start())
-
-    counted = (rows.where(on_time)
-               .withColumn("event_ts", F.col("order_date").cast("timestamp"))
-               .withWatermark("event_ts", f"{late_after_days + 1} days")
-               .dropDuplicates(["event_ts", "order_id"])
-               .groupBy("event_ts").agg(F.count(F.lit(1)).alias("orders"))
-               .select(F.to_date("event_ts").alias("order_date"), "orders"))
-    count_query = (counted.writeStream.outputMode("update")
-                   .option("checkpointLocation", f"{work}/checkpoints/counts")
-                   .foreachBatch(_upsert_batch(f"{work}/counts"))
-                   .trigger(availableNow=True).start())
-    count_query.awaitTermination()
-    late_query.awaitTermination()
-    return latest_counts(spark, f"{work}/counts", "order_date").select(
-        "order_date", F.col("orders").cast("bigint").alias("orders"))
+    lag = F.datediff(F.to_date("load_date"), "order_date")
+    on_time = F.coalesce(lag <= late_after_days, F.lit(False))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.select("order_id", "load_date", _purchase_date().alias("order_date"))
+        write_batch(dated.where(~on_time), f"{work}/late_rows", batch_id)
+        new = remember(dated.where(on_time).select("order_id", "order_date"), "order_date",
+                       f"{work}/counted", batch_id)
+        write_batch(new.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders")),
+                    f"{work}/counts", batch_id)
+
+    run_batches(spark, landing, schema, f"{work}/checkpoint", add, max_files_per_trigger)
+    return (spark.read.parquet(f"{work}/counts").groupBy("order_date")
+            .agg(F.sum("orders").alias("orders")))

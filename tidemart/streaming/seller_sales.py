@@ -1,12 +1,8 @@
 """Streaming running totals of lines and product revenue per seller.
 
-Rerun repeats are ignored: a row equal in every column to a row seen before (in the same or an
-earlier micro-batch) is dropped. Every column includes ``load_date``, and a repeat always
-carries the load date of the landing it repeats, so deduplication runs under a watermark on the
-landing date: the state of a landing date is released once later landings have moved the
-watermark past it, and a rerun arriving after that is older than the watermark and dropped as
-well. The per-seller totals are a streaming aggregation with partial aggregation before the
-shuffle, so the hot seller's rows are pre-summed in every task.
+A row equal in every column to a row seen before, in the same or an earlier micro-batch, is a
+rerun repeat and ignored. Each batch adds the totals of its new rows; the running total of a
+seller is their sum. Partial aggregation pre-sums the hot seller's rows in every task.
 """
 
 from __future__ import annotations
@@ -15,35 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.streaming.daily_orders import _upsert_batch, latest_counts
-
-RERUN_WINDOW = "2 days"
+from tidemart.streaming.seen import remember, run_batches, write_batch
 
 
 def run_seller_sales(spark: SparkSession, landing: str, schema: StructType, work: str,
-                     rerun_window: str = RERUN_WINDOW,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every landed order-lines file not processed yet; return the totals per seller.
 
     ``landing`` holds ``load_date=<D>`` folders of the order-lines export; ``work`` holds the
-    checkpoint and the upserted totals.
+    checkpoint, the seen rows and the totals.
     """
-    reader = spark.readStream.schema(schema).option("basePath", landing)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing)
-    columns = lines.columns
     price = F.when(F.col("price").rlike("[^ \\t\\r\\n]"), F.col("price")).cast("decimal(18,2)")
-    distinct_rows = (lines.withColumn("load_ts", F.to_timestamp("load_date", "yyyy-MM-dd"))
-                     .withWatermark("load_ts", rerun_window)
-                     .dropDuplicates([*columns, "load_ts"]))
-    totals = distinct_rows.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(price).cast("decimal(38,2)").alias("product_revenue"))
-    query = (totals.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{work}/checkpoints/totals")
-             .foreachBatch(_upsert_batch(f"{work}/totals"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return latest_counts(spark, f"{work}/totals", "seller_id").select(
-        "seller_id", F.col("lines").cast("bigint").alias("lines"), "product_revenue")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = remember(batch, "load_date", f"{work}/seen", batch_id)
+        write_batch(new.groupBy("seller_id").agg(F.count(F.lit(1)).alias("lines"),
+                                                 F.sum(price).alias("product_revenue")),
+                    f"{work}/totals", batch_id)
+
+    run_batches(spark, landing, schema, f"{work}/checkpoint", add, max_files_per_trigger)
+    return spark.read.parquet(f"{work}/totals").groupBy("seller_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("product_revenue").cast("decimal(38,2)").alias("product_revenue"))

@@ -142,12 +142,12 @@ def test_quality_suite_catches_planted_faults(spark, example_root, tmp_path):
     assert len(report) == len(quality.ALL_RULES) == 107
     assert report["accepted_values_stg_orders_order_status"] == 1          # lost
     assert report["relationships_stg_order_items_order_id__stg_orders"] == 1  # o9
-    assert report["stg_orders_delivery_after_purchase"] == 1               # o3
-    assert report["stg_orders_estimated_after_purchase"] == 1              # o5
-    assert report["stg_order_items_non_negative_amounts"] == 1             # o9 price
-    assert report["stg_products_non_negative_dimensions"] == 1             # p2 weight
-    assert report["stg_customers_customer_unique_id_not_blank"] == 1       # c4
-    assert report["stg_payments_non_negative_value_and_installments"] == 1  # o2 instalments
+    assert report["too_early_stg_orders_order_delivered_customer_ts"] == 1               # o3
+    assert report["too_early_stg_orders_order_estimated_delivery_ts"] == 1              # o5
+    assert report["negative_stg_order_items_price"] == 1             # o9 price
+    assert report["negative_stg_products_product_weight_g"] == 1             # p2 weight
+    assert report["unnamed_stg_customers_customer_unique_id"] == 1       # c4
+    assert report["negative_stg_payments_payment_installments"] == 1  # o2 instalments
     assert report["not_null_dim_payment_payment_key"] == 1                 # NULL sequence
     assert report["unique_dim_review_review_key"] == 0
     built = {r.name: r.row_count for r in result.built.collect()}

@@ -11,9 +11,9 @@ Two forms are offered:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from typing import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,8 +139,8 @@ class Rule:
     """One quality rule over a named model.
 
     ``kind`` is ``not_null``, ``unique``, ``unique_combination``, ``accepted_values``,
-    ``relationships`` or ``expression``; an expression rule's ``predicate`` is Spark SQL that
-    selects offending rows. Failures count offending rows, or offending groups for the
+    ``relationships`` or ``condition``; a condition rule's ``broken`` gives the condition that
+    offending rows meet. Failures count offending rows, or offending groups for the
     uniqueness kinds.
     """
 
@@ -151,7 +151,7 @@ class Rule:
     parent: str | None = None
     parent_column: str | None = None
     values: tuple = ()
-    predicate: str | None = None
+    broken: Callable[[], Column] | None = None
     severity: str = "error"
 
 
@@ -178,8 +178,9 @@ def _accepted(model: str, col: str, values: list) -> Rule:
                 values=tuple(values))
 
 
-def _expr(name: str, model: str, predicate: str) -> Rule:
-    return Rule(name, model, "expression", predicate=predicate)
+def _rule(theme: str, model: str, columns: list[str], broken: Callable[[], Column]) -> Rule:
+    """A condition rule named by its theme, model and what it looks at."""
+    return Rule(f"{theme}_{model}_{columns[0]}", model, "condition", tuple(columns), broken=broken)
 
 
 # Declared column and table rules of the staging, core and mart models (85).
@@ -247,75 +248,79 @@ DECLARED_RULES: list[Rule] = [
     *_nn("mart_seller_performance", "seller_id"),
 ]
 
-_NEG = "coalesce({c}, 0) < 0"
-
-
-def _any_negative(*cols: str) -> str:
-    return " OR ".join(_NEG.format(c=c) for c in cols)
-
-
-def _any_negative_present(*cols: str) -> str:
-    return " OR ".join(f"({c} IS NOT NULL AND {c} < 0)" for c in cols)
-
-
-_DATE_KEY = "CAST(date_format({d}, 'yyyyMMdd') AS INT)"
-
-# Hand-written rules (22); each predicate selects the offending rows.
-CUSTOM_RULES: list[Rule] = [
-    _expr("stg_customers_customer_unique_id_not_blank", "stg_customers",
-          "customer_unique_id IS NULL OR trim(customer_unique_id) = ''"),
-    _expr("stg_category_translation_not_blank", "stg_category_translation",
-          "product_category_name IS NULL OR trim(product_category_name) = '' OR "
-          "product_category_name_english IS NULL OR trim(product_category_name_english) = ''"),
-    _expr("stg_order_items_freight_non_negative", "stg_order_items",
-          "freight_value IS NOT NULL AND freight_value < 0"),
-    _expr("stg_order_items_non_negative_amounts", "stg_order_items",
-          _any_negative("price", "freight_value")),
-    _expr("stg_payments_non_negative_value_and_installments", "stg_payments",
-          _any_negative_present("payment_value", "payment_installments")),
-    _expr("stg_payments_payment_value_non_negative", "stg_payments", "payment_value < 0"),
-    _expr("stg_products_non_negative_dimensions", "stg_products",
-          _any_negative_present("product_weight_g", "product_length_cm", "product_height_cm",
-                                "product_width_cm", "product_photos_qty")),
-    _expr("stg_orders_delivery_after_purchase", "stg_orders",
-          "order_delivered_customer_ts IS NOT NULL AND order_purchase_ts IS NOT NULL AND "
-          "order_delivered_customer_ts < order_purchase_ts"),
-    _expr("stg_orders_estimated_after_purchase", "stg_orders",
-          "order_estimated_delivery_ts IS NOT NULL AND order_purchase_ts IS NOT NULL AND "
-          "order_estimated_delivery_ts < order_purchase_ts"),
-    _expr("stg_reviews_review_score_valid", "stg_reviews",
-          "review_score IS NOT NULL AND (review_score < 1 OR review_score > 5)"),
-    _expr("stg_reviews_score_range_when_present", "stg_reviews",
-          "review_score IS NOT NULL AND review_score NOT IN (1, 2, 3, 4, 5)"),
-    _expr("dim_customer_customer_unique_id_not_blank", "dim_customer",
-          "customer_unique_id IS NULL OR trim(customer_unique_id) = ''"),
-    _expr("dim_date_date_key_matches_date_day", "dim_date",
-          f"date_day IS NOT NULL AND date_key <> {_DATE_KEY.format(d='date_day')}"),
-    _expr("dim_payment_non_negative_value_and_installments", "dim_payment",
-          _any_negative_present("payment_value", "payment_installments")),
-    _expr("dim_review_score_range_when_present", "dim_review",
-          "review_score IS NOT NULL AND review_score NOT IN (1, 2, 3, 4, 5)"),
-    _expr("fact_order_items_non_negative_amounts", "fact_order_items",
-          _any_negative("price", "freight_value", "gross_item_amount")),
-    _expr("fact_order_items_order_date_key_matches_order_date", "fact_order_items",
-          f"order_date IS NOT NULL AND order_date_key <> {_DATE_KEY.format(d='order_date')}"),
-    _expr("mart_customer_360_valid_dates_and_metrics", "mart_customer_360",
-          "first_order_date IS NULL OR last_order_date IS NULL OR "
-          "last_order_date < first_order_date OR "
-          + _any_negative("total_orders", "total_items", "lifetime_value", "avg_order_value")),
-    _expr("mart_daily_sales_non_negative_metrics", "mart_daily_sales",
-          _any_negative("order_count", "line_item_count", "product_revenue", "freight_revenue",
-                        "gross_revenue", "avg_order_value")),
-    _expr("mart_product_performance_non_negative_metrics", "mart_product_performance",
-          _any_negative("order_count", "line_item_count", "product_revenue", "freight_revenue",
-                        "gross_revenue")),
-    _expr("mart_seller_performance_non_negative_metrics", "mart_seller_performance",
-          _any_negative("order_count", "line_item_count", "gross_revenue")),
-    _expr("mart_seller_performance_avg_review_score_range", "mart_seller_performance",
-          "avg_review_score IS NOT NULL AND (avg_review_score < 1 OR avg_review_score > 5)"),
+# What each table measures; none of it can be below zero.
+MEASURES: list[tuple[str, list[str]]] = [
+    ("stg_order_items", ["price", "freight_value"]),
+    ("stg_order_items", ["freight_value"]),
+    ("stg_payments", ["payment_value"]),
+    ("stg_payments", ["payment_installments", "payment_value"]),
+    ("stg_products", ["product_weight_g", "product_length_cm", "product_height_cm",
+                      "product_width_cm", "product_photos_qty"]),
+    ("dim_payment", ["payment_value", "payment_installments"]),
+    ("fact_order_items", ["gross_item_amount", "price", "freight_value"]),
+    ("mart_daily_sales", ["gross_revenue", "product_revenue", "freight_revenue",
+                          "avg_order_value", "order_count", "line_item_count"]),
+    ("mart_product_performance", ["gross_revenue", "product_revenue", "freight_revenue",
+                                  "order_count", "line_item_count"]),
+    ("mart_seller_performance", ["gross_revenue", "order_count", "line_item_count"]),
 ]
 
-ALL_RULES: list[Rule] = DECLARED_RULES + CUSTOM_RULES
+# Names without which a row is of no use.
+NAMES: list[tuple[str, list[str]]] = [
+    ("stg_customers", ["customer_unique_id"]),
+    ("dim_customer", ["customer_unique_id"]),
+    ("stg_category_translation", ["product_category_name", "product_category_name_english"]),
+]
+
+# Events (earlier, later) that cannot happen the other way round.
+EVENTS: list[tuple[str, str, str]] = [
+    ("stg_orders", "order_purchase_ts", "order_delivered_customer_ts"),
+    ("stg_orders", "order_purchase_ts", "order_estimated_delivery_ts"),
+]
+
+# Review scores run from 1 to 5, and so do their means.
+SCORES: list[tuple[str, str]] = [
+    ("stg_reviews", "review_score"),
+    ("dim_review", "review_score"),
+    ("mart_seller_performance", "avg_review_score"),
+]
+
+# Integer date keys and the dates they stand for.
+DATE_KEYS: list[tuple[str, str, str]] = [
+    ("dim_date", "date_key", "date_day"),
+    ("fact_order_items", "order_date_key", "order_date"),
+]
+
+
+def _unusable_customer() -> Column:
+    """A buyer without a sound period of activity or with a measure below zero."""
+    first, last = "first_order_date", "last_order_date"
+    return (F.col(first).isNull() | F.col(last).isNull() | reversed_condition(first, last)
+            | negative_condition(["lifetime_value", "avg_order_value", "total_orders",
+                                  "total_items"]))
+
+
+# Business rules over single rows (22).
+BUSINESS_RULES: list[Rule] = [
+    *(_rule("negative", m, cols, lambda cols=cols: negative_condition(cols))
+      for m, cols in MEASURES),
+    *(_rule("unnamed", m, cols, lambda cols=cols: reduce(lambda a, b: a | b,
+                                                         map(blank_condition, cols)))
+      for m, cols in NAMES),
+    *(_rule("too_early", m, [later, earlier],
+            lambda earlier=earlier, later=later: reversed_condition(earlier, later))
+      for m, earlier, later in EVENTS),
+    *(_rule("score_range", m, [c], lambda c=c: out_of_range_condition(c, 1, 5))
+      for m, c in SCORES),
+    _accepted("stg_reviews", "review_score", [1, 2, 3, 4, 5]),
+    *(_rule("date_key", m, [key, day],
+            lambda key=key, day=day: date_key_mismatch_condition(key, day))
+      for m, key, day in DATE_KEYS),
+    _rule("activity", "mart_customer_360", ["first_order_date", "last_order_date"],
+          _unusable_customer),
+]
+
+ALL_RULES: list[Rule] = DECLARED_RULES + BUSINESS_RULES
 
 REPORT_COLUMNS = ["rule_name", "model", "rule_type", "column_names", "failures", "severity",
                   "status"]
@@ -327,8 +332,8 @@ def _row_condition(rule: Rule) -> Column:
     if rule.kind == "accepted_values":
         c = F.col(rule.columns[0])
         return c.isNotNull() & ~c.isin(list(rule.values))
-    if rule.kind == "expression":
-        return F.coalesce(F.expr(rule.predicate), F.lit(False))
+    if rule.kind == "condition":
+        return F.coalesce(rule.broken(), F.lit(False))
     raise ValueError(f"not a row-level rule: {rule.kind}")
 
 
@@ -354,7 +359,7 @@ def evaluate_rules(models: Mapping[str, DataFrame], rules: list[Rule]) -> DataFr
     parts: list[DataFrame] = []
     row_rules: dict[str, list[Rule]] = {}
     for rule in rules:
-        if rule.kind in ("not_null", "accepted_values", "expression"):
+        if rule.kind in ("not_null", "accepted_values", "condition"):
             row_rules.setdefault(rule.model, []).append(rule)
         else:
             parts.append(_group_failures(rule, models))

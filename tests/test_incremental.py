@@ -26,6 +26,17 @@ def test_upsert_rerun_and_batches(spark, small_dir, tmp_path):
     assert first.count() == orders.select("order_id").distinct().count()
 
 
+def test_fact_when_one_source_lags(spark, small_dir, tmp_path):
+    raw = RawTables(spark, small_dir)
+    orders, lines = raw.orders, raw.order_items
+    once = _bag(refresh_fact_incrementally(orders, lines, str(tmp_path / "once")))
+    for name, steps in {"orders_first": [(orders, lines.limit(0)), (orders, lines)],
+                        "lines_first": [(orders.limit(0), lines), (orders, lines)]}.items():
+        for first, second in steps:
+            fact = refresh_fact_incrementally(first, second, str(tmp_path / name))
+        assert _bag(fact) == once, name
+
+
 def test_incremental_fact_equals_one_batch(spark, small_dir, tmp_path):
     raw = RawTables(spark, small_dir)
     dates = sorted(r[0] for r in raw.orders.select("load_date").distinct().collect())

@@ -240,13 +240,20 @@ def _fact_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
         (F.col("price") + F.col("freight_value")).cast(TOTAL).alias("gross_item_amount"))
 
 
+def _of_source(source: str, applied: set[str]) -> set[str]:
+    """The dates applied from one source; the fact's log names both source and date."""
+    return {d.removeprefix(f"{source} ") for d in applied if d.startswith(f"{source} ")}
+
+
 def refresh_fact_incrementally(raw_orders: DataFrame, raw_items: DataFrame,
                                location: str) -> DataFrame:
     """Apply newly landed load dates to the incremental fact and return the fact.
 
     Current orders and current lines are kept as upserted state tables. Only orders touched by
     the new landings (a new or changed order, or a new line) are recomputed; the rest of the
-    fact is carried over. A line landing before its order joins once the order lands.
+    fact is carried over. A line landing before its order joins once the order lands. The two
+    sources keep separate lists of applied dates, so one may lag behind the other, and a job
+    stopped between its commits picks up what the fact has not seen.
     """
     spark = raw_orders.sparkSession
     root = location.rstrip("/")
@@ -254,21 +261,22 @@ def refresh_fact_incrementally(raw_orders: DataFrame, raw_items: DataFrame,
     line_table = IncrementalTable(spark, f"{root}/lines")
     fact_table = IncrementalTable(spark, f"{root}/fact")
     applied = fact_table.applied_dates()
-    todo = sorted(set(pending_dates(raw_orders, applied)) | set(pending_dates(raw_items,
-                                                                              applied)))
+    order_dates = pending_dates(raw_orders, _of_source("orders", applied))
+    line_dates = pending_dates(raw_items, _of_source("lines", applied))
+    todo = [f"orders {d}" for d in order_dates] + [f"lines {d}" for d in line_dates]
     if not todo:
         current = fact_table.state()
         return current if current is not None else _fact_rows(raw_items, raw_orders).limit(0)
 
-    new_orders = raw_orders.where(F.col("load_date").isin(todo))
-    new_lines = raw_items.where(F.col("load_date").isin(todo))
+    new_orders = raw_orders.where(F.col("load_date").isin(order_dates))
+    new_lines = raw_items.where(F.col("load_date").isin(line_dates))
     old_orders, old_lines = order_table.state(), line_table.state()
     orders_now = latest_per_key(new_orders if old_orders is None
                                 else old_orders.unionByName(new_orders), ["order_id"])
     lines_now = latest_per_key(new_lines if old_lines is None
                                else old_lines.unionByName(new_lines), FACT_KEYS)
-    orders_now = order_table.commit(orders_now, todo)
-    lines_now = line_table.commit(lines_now, todo)
+    orders_now = order_table.commit(orders_now, order_dates)
+    lines_now = line_table.commit(lines_now, line_dates)
 
     touched = (new_orders.select("order_id").unionByName(new_lines.select("order_id"))
                .distinct())

@@ -42,7 +42,9 @@ class IncrementalTable:
         try:
             rows = (self.spark.read.option("recursiveFileLookup", "true")
                     .parquet(self.log_path).collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable log is not an empty one
             return []
         by_seq: dict[int, Commit] = {}
         for r in rows:

@@ -12,10 +12,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, ROOT)
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-RAW_AND_LOOKUP = ["raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews",
-                  "raw_customers", "raw_products", "raw_sellers", "category_translation"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from tidemart.session import build_session
@@ -45,12 +41,3 @@ def small_dir(data_dir) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_dir) -> str:
     return f"{data_dir}/odd"
-
-
-def duck_over(folder: str):
-    """A DuckDB connection with the raw tables of ``folder`` as views under their names."""
-    import duckdb
-    con = duckdb.connect()
-    for name in RAW_AND_LOOKUP:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-    return con

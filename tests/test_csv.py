@@ -62,3 +62,23 @@ def test_export_contract(spark, tmp_path, content, status):
         _write(tmp_path, "orders.csv", content)
     assert csv_source.check_export(spark, path,
                                    csv_source.REQUIRED_COLUMNS["orders"]) == status
+
+
+def test_records_ending_in_cr_lf(spark, tmp_path):
+    path = _write(tmp_path, "f.csv", b'id,msg,v\r\n"1","in\r\nside",x\r\n2,,"y\r"\r\n')
+    got = csv_source.scan_csv(spark, path)
+    assert got.columns == ["id", "msg", "v"]
+    assert [tuple(r) for r in got.collect()] == [("1", "in\r\nside", "x"), ("2", None, "y\r")]
+
+
+def test_files_match_columns_by_name(spark, tmp_path):
+    folder = tmp_path / "g.csv"
+    folder.mkdir()
+    _write(folder, "1.csv", b"id,city\n1,Recife\n")
+    _write(folder, "2.csv", b"city,id\r\nNatal,2\r\n")
+    _write(folder, "3.csv", b"")
+    got = csv_source.scan_csv(spark, str(folder))
+    assert sorted(map(tuple, got.select("id", "city").collect())) == [("1", "Recife"), ("2", "Natal")]
+    _write(folder, "4.csv", b"id,state\n3,SP\n")
+    with pytest.raises(csv_source.MixedColumns):
+        csv_source.scan_csv(spark, str(folder))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import diff_rows, rows_of_duckdb, rows_of_spark
-from conftest import duck_over
+from compare import diff_rows, duck_over, rows_of_duckdb, rows_of_spark
 from tidemart.operators import analytics, bi, core, history, marts, staging
 
 CASES = []

@@ -62,9 +62,9 @@ def ingest_exports(spark: SparkSession, source_dir: str, load_date: str | dict[s
             report.append((dataset, day, 0, "failed"))
             break
         rows = csv_source.read_export(spark, path, sep, encoding)
+        records = rows.count()
         land_snapshot(rows.withColumn("load_date", F.lit(day)), landing_root, dataset, day)
-        landed = read_snapshot(spark, landing_root, dataset, day).drop("load_date")
-        records = landed.count()
+        landed = read_snapshot(spark, landing_root, dataset, day)
         before = _table_rows(spark, namespace, table) if append else 0
         if append:
             stored = store.append_table(spark, landed, namespace, table, location)

@@ -1,7 +1,8 @@
 """The warehouse refresh and selective rebuild jobs.
 
 A refresh registers the raw tables, publishes the staging views, writes the core tables and the
-marts, publishes the dashboard views and runs the quality suite against what was published. The
+marts, publishes the dashboard views, runs the quality suite against what was published and
+stores its report. It starts from stored raw tables or from CSV exports, which it ingests first. The
 core tables are written once and read back by every mart: the fact is computed a single time
 per refresh rather than once per consumer, which is what keeps the job linear in the data.
 
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 
 from tidemart.operators import bi, core, marts, quality
 from tidemart.operators import staging as stg
+from tidemart.plans.ingest import ingest_exports
 from tidemart.session import work_dir
 from tidemart.sources import warehouse as store
-from tidemart.sources.tables import SOURCE_TABLES, table_path
+from tidemart.sources.csv import load_seed
+from tidemart.sources.tables import CATEGORY_LOOKUP, SOURCE_TABLES, table_path
 
 LAYERS = ["staging", "core", "marts", "bi"]
 
@@ -161,22 +164,53 @@ class RefreshResult:
     quality: DataFrame
 
 
+class IngestError(RuntimeError):
+    """Raised when an export could not be loaded; the warehouse stays as it was."""
+
+
+def _build_and_check(wh: Warehouse, names: list[str], strict: bool) -> RefreshResult:
+    """Build the models in the given order, then check them and store the report."""
+    for name in names:
+        wh.build(name)
+    built = row_counts(wh, [n for n in names if MODEL_BY_NAME[n].reported])
+    report = store.replace_table(wh.spark, run_quality_suite(wh, names).coalesce(1),
+                                 wh.namespace("quality"), "report", wh.location)
+    if strict:
+        quality.raise_on_failure(report)
+    return RefreshResult(built, report)
+
+
 def refresh(spark: SparkSession, source_root: str, location: str, prefix: str = "",
             strict: bool = False) -> RefreshResult:
     """Register the raw tables of ``source_root`` and build every model into ``location``.
 
-    Returns the built objects with their row counts and the quality report. In strict mode a
-    failed rule raises :class:`~tidemart.operators.quality.QualityError` after publishing.
+    Returns the built objects with their row counts and the quality report, which is also stored
+    as ``quality.report``. In strict mode a failed rule raises
+    :class:`~tidemart.operators.quality.QualityError` after publishing.
     """
     wh = Warehouse(spark, location, prefix)
     wh.register_sources(source_root)
-    for model in MODELS:
-        wh.build(model.name)
-    built = row_counts(wh, REPORTED_MODELS)
-    report = run_quality_suite(wh)
-    if strict:
-        quality.raise_on_failure(report)
-    return RefreshResult(built, report)
+    return _build_and_check(wh, [m.name for m in MODELS], strict)
+
+
+def refresh_from_exports(spark: SparkSession, exports: str, load_date: str | dict[str, str],
+                         location: str, prefix: str = "", strict: bool = False,
+                         append: bool = False) -> RefreshResult:
+    """Ingest the CSV exports in ``exports`` and build every model from them.
+
+    The folder holds ``<dataset>.csv`` for each dataset and the lookup ``category_translation.csv``.
+    ``append`` keeps the rows of earlier exports. A faulty export stops the job before any model
+    is built.
+    """
+    wh = Warehouse(spark, location, prefix)
+    loads = ingest_exports(spark, exports, load_date, f"{wh.location}/landing", wh.location,
+                           wh.namespace("raw"), append=append).collect()
+    failed = [r.dataset for r in loads if r.status != "loaded"]
+    if failed:
+        raise IngestError(f"exports not loaded: {', '.join(failed)}")
+    load_seed(spark, f"{exports.rstrip('/')}/{CATEGORY_LOOKUP}.csv", wh.namespace("raw"),
+              CATEGORY_LOOKUP, wh.location)
+    return _build_and_check(wh, [m.name for m in MODELS], strict)
 
 
 def rebuild(spark: SparkSession, location: str, names: list[str] | None = None,
@@ -190,14 +224,7 @@ def rebuild(spark: SparkSession, location: str, names: list[str] | None = None,
     if unknown:
         raise ValueError(f"unknown models: {', '.join(unknown)}")
     wh = Warehouse(spark, location, prefix)
-    ordered = [m.name for m in MODELS if m.name in set(chosen)]
-    for name in ordered:
-        wh.build(name)
-    built = row_counts(wh, [n for n in ordered if MODEL_BY_NAME[n].reported])
-    report = run_quality_suite(wh, ordered)
-    if strict:
-        quality.raise_on_failure(report)
-    return RefreshResult(built, report)
+    return _build_and_check(wh, [m.name for m in MODELS if m.name in set(chosen)], strict)
 
 
 def audit_objects(wh: Warehouse) -> DataFrame:

@@ -49,7 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at shared storage and is always honoured. Only when it is
-    unset (a local session) a private temporary folder is created and registered.
+    unset, a local session gets a private temporary folder; a cluster is refused, since its
+    executors would not see a folder of this machine.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -57,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     registered = sc.getCheckpointDir()
     if not registered:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemart-checkpoints-"))
         registered = sc.getCheckpointDir()
     return registered.rstrip("/")

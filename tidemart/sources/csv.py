@@ -8,11 +8,13 @@ field is NULL while a quoted empty field stays the empty string. Invalid UTF-8 b
 replaced by U+FFFD by the decoder, so such records load rather than fail.
 
 A multi-line CSV file cannot be split between tasks; exports arrive as many files (one or more
-per dataset and day), and files are read in parallel.
+per dataset and day), and files are read in parallel. Each file is read by its own header: files
+may list the same columns in different orders and end records in LF or CR LF.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,45 +28,81 @@ from tidemart.functions.text import blanks_to_null, normalize_name
 NULL_MARKER = "\u0000"
 
 
-# Record separator of the exports. Pinning it keeps CR and CR LF inside quoted values exactly
-# as written; with separator detection the parser would rewrite them as LF.
-RECORD_SEPARATOR = "\n"
+class MixedColumns(ValueError):
+    """Raised when the files of one export do not hold the same columns."""
 
 
-def csv_options(sep: str = ",", encoding: str = "UTF-8") -> dict[str, str]:
+def csv_options(sep: str = ",", encoding: str = "UTF-8", line_end: str = "\n") -> dict[str, str]:
+    """Reader options. Pinning the record end keeps CR and CR LF inside quoted values exactly as
+    written; with separator detection the parser would rewrite them as LF."""
     return {"sep": sep, "encoding": encoding, "quote": '"', "escape": '"',
             "multiLine": "true", "mode": "FAILFAST", "nullValue": NULL_MARKER,
-            "lineSep": RECORD_SEPARATOR,
+            "lineSep": line_end,
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+@dataclass(frozen=True)
+class ExportFiles:
+    """Files of an export that start with the same line."""
+
+    paths: list[str]
+    header: list[str]
+    line_end: str
+
+
+def _export_files(spark: SparkSession, path: str, sep: str, encoding: str) -> list[ExportFiles]:
+    """The files of an export by their first line, empty ones left out."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    names = lines.inputFiles()
+    if len(names) == 1:
+        firsts = [(names[0], r.value) for r in lines.limit(1).collect()]
+    else:
+        firsts = (lines.where("_metadata.file_block_start = 0")
+                  .select(F.input_file_name().alias("file"), "value",
+                          F.monotonically_increasing_id().alias("place"))
+                  .groupBy("file").agg(F.min_by("value", "place")).collect())
+    groups: dict[str, list[str]] = {}
+    for name, line in sorted(firsts):
+        groups.setdefault(line, []).append(name)
+    found = []
+    for line, paths in groups.items():
+        # A line break within quotes belongs to a column name and does not end the record.
+        line_end = "\r\n" if line.endswith("\r") and line.count('"') % 2 == 0 else "\n"
+        record = (spark.read.options(**csv_options(sep, encoding, line_end))
+                  .option("header", "false").csv(paths[0]).limit(1).collect())
+        header = ["" if v is None else v for v in record[0]] if record else []
+        found.append(ExportFiles(paths, header, line_end))
+    return found
+
+
 def read_header(spark: SparkSession, path: str, sep: str = ",",
                 encoding: str = "UTF-8") -> list[str] | None:
-    """The header fields as written (duplicates kept), or None for an empty export.
-
-    Only the first record of the export is parsed.
-    """
-    first = (spark.read.options(**csv_options(sep, encoding)).option("header", "false")
-             .csv(path).limit(1).collect())
-    if not first:
-        return None
-    return ["" if v is None else v for v in first[0]]
+    """The header fields as written (duplicates kept), or None for an empty export."""
+    files = _export_files(spark, path, sep, encoding)
+    return files[0].header if files else None
 
 
-def scan_csv(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
-             header: list[str] | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, sep: str = ",",
+             encoding: str = "UTF-8") -> DataFrame:
     """All-text table of the export's records, columns named by the header as written.
 
-    The schema is given explicitly (every column a string), so nothing is inferred and no
-    extra pass over the file is needed.
+    Columns of several files are matched by name, in the order of the first file. The schema is
+    given explicitly (every column a string), so nothing is inferred.
     """
-    names = header if header is not None else read_header(spark, path, sep, encoding)
-    if names is None:
+    files = _export_files(spark, path, sep, encoding)
+    if not files:
         raise ValueError(f"{path} is empty: no header")
-    schema = StructType([StructField(f"_c{i}", StringType(), True) for i in range(len(names))])
-    df = (spark.read.options(**csv_options(sep, encoding)).option("header", "true")
-          .option("enforceSchema", "true").schema(schema).csv(path))
-    return df.toDF(*names)
+    names, parts = files[0].header, []
+    for same in files:
+        if sorted(same.header) != sorted(names):
+            raise MixedColumns(f"{same.paths[0]} has columns {same.header}; others have {names}")
+        schema = StructType([StructField(f"_c{i}", StringType(), True) for i in range(len(names))])
+        df = (spark.read.options(**csv_options(sep, encoding, same.line_end))
+              .option("header", "true").option("enforceSchema", "true").schema(schema)
+              .csv(same.paths))
+        order = range(len(names)) if same.header == names else map(same.header.index, names)
+        parts.append(df.select(*(f"_c{i}" for i in order)).toDF(*names))
+    return reduce(DataFrame.union, parts)
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -113,7 +151,7 @@ def check_export(spark: SparkSession, path: str, required: list[str], sep: str =
         return "duplicate_columns"
     if any(r not in set(names) for r in required):
         return "missing_required_columns"
-    if scan_csv(spark, path, sep, encoding, header).isEmpty():
+    if scan_csv(spark, path, sep, encoding).isEmpty():
         return "no_records"
     return "pass"
 
@@ -135,7 +173,7 @@ def profile_exports(spark: SparkSession, exports: dict[str, str], sep: str = ","
     parts = []
     for name, path in exports.items():
         header = read_header(spark, path, sep, encoding) or []
-        records = scan_csv(spark, path, sep, encoding, header) if header else None
+        records = scan_csv(spark, path, sep, encoding) if header else None
         count = (records.agg(F.count(F.lit(1)).alias("record_count")) if records is not None
                  else spark.createDataFrame([(0,)], "record_count long"))
         parts.append(count.select(F.lit(name).alias("dataset"),

@@ -24,7 +24,8 @@ def land_snapshot(df: DataFrame, root: str, dataset: str,
     written: dataset, load_date, row_count.
     """
     rows = df if load_date is None else df.where(F.col("load_date") == load_date)
-    (rows.repartition("load_date").write.mode("overwrite")
+    # Rows of a date meet in few tasks, and a large date is split between several.
+    (rows.hint("rebalance", "load_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_date").parquet(dataset_path(root, dataset)))
     landed = rows.sparkSession.read.parquet(dataset_path(root, dataset)).withColumn(

@@ -5,6 +5,9 @@ shared storage. Replacing a table never rewrites it in place: the new contents a
 fresh folder first and the catalog entry is then pointed at it. If the write fails (a parse
 error, a lost job) the old contents stay readable under the name, and readers never see a
 half-written table. Old folders are left for a retention job; nothing here deletes data.
+
+Tables made here carry a property that says so. A table of the same name without it belongs to
+someone else and is never dropped, repointed or replaced.
 """
 
 from __future__ import annotations
@@ -15,6 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
+OWNER_PROPERTY = "tidemart.owned"
+
+
+class ForeignTable(ValueError):
+    """Raised instead of replacing a table that this library did not create."""
+
+
 class SchemaMismatch(ValueError):
     """Raised when an append brings a column set that differs from the table's."""
 
@@ -31,14 +41,33 @@ def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{namespace}.{name}")
 
 
+def _require_own(spark: SparkSession, namespace: str, name: str) -> bool:
+    """Whether the table exists; raises :class:`ForeignTable` if it exists and is not ours."""
+    if not table_exists(spark, namespace, name):
+        return False
+    properties = {r[0]: r[1] for r in
+                  spark.sql(f"SHOW TBLPROPERTIES {qualified(namespace, name)}").collect()}
+    if properties.get(OWNER_PROPERTY) != "true":
+        raise ForeignTable(f"{namespace}.{name} exists and was not created by this library")
+    return True
+
+
+def _point_at(spark: SparkSession, namespace: str, name: str, path: str,
+              fmt: str = "parquet") -> None:
+    """Make the catalog entry an external table over ``path``; only metadata is replaced."""
+    table = qualified(namespace, name)
+    if _require_own(spark, namespace, name):
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{path}' "
+              f"TBLPROPERTIES ('{OWNER_PROPERTY}' = 'true')")
+
+
 def register_external(spark: SparkSession, namespace: str, name: str, path: str,
                       fmt: str = "parquet") -> DataFrame:
     """Register existing files as a catalog table (metadata only; the files stay as they are)."""
     ensure_namespace(spark, namespace)
-    table = qualified(namespace, name)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{path}'")
-    return spark.table(table)
+    _point_at(spark, namespace, name, path, fmt)
+    return spark.table(qualified(namespace, name))
 
 
 def _location(spark: SparkSession, namespace: str, name: str) -> str | None:
@@ -57,16 +86,16 @@ def replace_table(spark: SparkSession, df: DataFrame, namespace: str, name: str,
     table read back.
     """
     ensure_namespace(spark, namespace)
+    exists = _require_own(spark, namespace, name)
     version = f"{location.rstrip('/')}/{namespace}/{name}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
     table = qualified(namespace, name)
     new_schema = spark.read.parquet(version).schema
-    if table_exists(spark, namespace, name) and spark.table(table).schema == new_schema:
+    if exists and spark.table(table).schema == new_schema:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{version}'")
+        _point_at(spark, namespace, name, version)
     return spark.table(table)
 
 

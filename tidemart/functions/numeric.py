@@ -29,9 +29,3 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int = 2) -> Col
     rounded = ((top - top % bottom) / bottom).cast("decimal(38,0)")
     signed = F.when(units < 0, -rounded).otherwise(rounded)
     return F.when(den != 0, (signed / F.lit(factor)).cast(f"decimal(38,{scale})"))
-
-
-def mean_half_up(col: Column | str, scale: int = 2) -> tuple[Column, Column]:
-    """Aggregate pair (sum, count of non-NULL) for a later :func:`ratio_half_up`."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c), F.count(c)

@@ -144,9 +144,6 @@ def current_orders(raw_orders: DataFrame) -> DataFrame:
     return stage_orders(newest)
 
 
-DELAY_BUCKETS = ["not_delivered", "on_time", "late_1_3", "late_4_7", "late_8_plus"]
-
-
 def build_delivery_impact(orders_now: DataFrame, review_per_order: DataFrame) -> DataFrame:
     """Average review score per delivery-delay bucket (delivery date minus estimate date)."""
     delay = F.datediff(F.to_date("order_delivered_customer_ts"),

@@ -5,11 +5,9 @@ are exact decimal quotients rounded half up to two places.
 
 Plan shape. The product and seller marts group by the *dimension's* columns after a left join,
 so every unmatched line (orphan or NULL key) falls into one NULL row, and a dimension row listed
-twice counts its lines twice. Instead of joining the whole fact to the dimension and then
-grouping, the fact is first aggregated per key (a partial aggregation that also spreads a hot
-seller or product over many tasks), and only the per-key results meet the dimension. The
-distinct-order count of the merged NULL row cannot be built from per-key counts, so the lines of
-unmatched keys are aggregated in a second, narrow branch that a semi join selects.
+twice counts its lines twice. The fact is first aggregated per key and order, a partial
+aggregation that also spreads a hot seller or product over many tasks; these rows then meet the
+dimension. Each mart reads the fact once.
 """
 
 from __future__ import annotations
@@ -38,57 +36,34 @@ def build_mart_daily_sales(fact: DataFrame) -> DataFrame:
                           ratio_half_up(F.col("gross_revenue"), F.col("order_count")))
 
 
-def _rollup_through_dimension(fact: DataFrame, dim: DataFrame, key: str, attrs: list[str],
-                              measures: dict[str, Column]) -> DataFrame:
-    """Group fact lines by the dimension's ``(key, *attrs)`` as a left join would.
+def _orders_with_dimension(fact: DataFrame, dim: DataFrame, key: str, attrs: list[str],
+                           sums: dict[str, str]) -> DataFrame:
+    """One row per order and dimension row of its lines: the dimension's ``key`` and ``attrs``,
+    ``order_id``, ``line_item_count`` and the ``sums`` (output name to fact column).
 
-    ``measures`` maps output names to additive aggregates of one fact line (counts, sums). The
-    result also holds ``order_count``, the distinct orders of the group. Each fact line pairs
-    with every dimension row of its key, so a variant listed ``m`` times multiplies the additive
-    measures by ``m``; unmatched lines form one row with NULL key and attributes.
+    Lines without a dimension row have NULL key and attributes. A dimension row listed ``m`` times
+    multiplies counts and sums by ``m``.
     """
-    per_key = fact.groupBy(key).agg(F.count_distinct("order_id").alias("order_count"),
-                                    *[agg.alias(name) for name, agg in measures.items()])
-    variants = dim.where(F.col(key).isNotNull()).groupBy(key, *attrs).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    matched = per_key.join(variants, key, "inner").select(
-        key, *attrs, "order_count",
-        *[(F.col(name) * F.col("_copies")).cast(measures_type(name, measures)).alias(name)
-          for name in measures])
-
-    known_keys = variants.select(key).distinct()
-    unknown_keys = (per_key.select(key).join(known_keys, key, "left_anti")
-                    .select(F.col(key).alias("_unknown_key")))
-    unmatched_lines = fact.join(unknown_keys, F.col(key).eqNullSafe(F.col("_unknown_key")),
-                                "left_semi")
-    unmatched = (unmatched_lines.agg(F.count_distinct("order_id").alias("order_count"),
-                                     *[agg.alias(name) for name, agg in measures.items()])
-                 .where(F.col(next(iter(measures))) > 0))
-    unmatched = unmatched.select(
-        F.lit(None).cast("string").alias(key),
-        *[F.lit(None).cast(dim.schema[a].dataType).alias(a) for a in attrs],
-        "order_count", *[F.col(n).cast(measures_type(n, measures)).alias(n) for n in measures])
-    return matched.unionByName(unmatched)
-
-
-def measures_type(name: str, measures: dict[str, Column]) -> str:
-    """Counts stay ``bigint``; money totals are ``decimal(38,2)``."""
-    return "bigint" if name.endswith("_count") else TOTAL
+    per_order = fact.groupBy(F.col(key).alias("_key"), "order_id").agg(
+        F.count(F.lit(1)).alias("line_item_count"),
+        *[F.sum(col).alias(name) for name, col in sums.items()])
+    listed = dim.groupBy(key, *attrs).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = F.coalesce("_copies", F.lit(1))
+    return per_order.join(listed, F.col("_key") == F.col(key), "left").select(
+        key, *attrs, "order_id",
+        *[(F.col(name) * copies).alias(name) for name in ["line_item_count", *sums]])
 
 
 def build_mart_product_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per sold product with its English category; unknown products merge into one row."""
-    measures = {
-        "line_item_count": F.count(F.lit(1)),
-        "product_revenue": F.sum("price"),
-        "freight_revenue": F.sum("freight_value"),
-        "gross_revenue": F.sum("gross_item_amount"),
-    }
-    out = _rollup_through_dimension(
-        fact.select("product_key", "order_id", "price", "freight_value", "gross_item_amount"),
-        dim_product, "product_key", ["product_id", "product_category_name_en"], measures)
-    return out.select("product_key", "product_id", "product_category_name_en", "order_count",
-                      "line_item_count", "product_revenue", "freight_revenue", "gross_revenue")
+    orders = _orders_with_dimension(
+        fact, dim_product, "product_key", ["product_id", "product_category_name_en"],
+        {"product_revenue": "price", "freight_revenue": "freight_value",
+         "gross_revenue": "gross_item_amount"})
+    return orders.groupBy("product_key", "product_id", "product_category_name_en").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.sum("line_item_count").alias("line_item_count"),
+        *[_total(c).alias(c) for c in ("product_revenue", "freight_revenue", "gross_revenue")])
 
 
 def build_mart_customer_360(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -141,22 +116,25 @@ def build_seller_review_score(fact: DataFrame, review_per_order: DataFrame) -> D
 
 
 def build_mart_seller_performance(fact: DataFrame, dim_seller: DataFrame,
-                                  seller_scores: DataFrame) -> DataFrame:
+                                  review_per_order: DataFrame) -> DataFrame:
     """Per seller and location: distinct orders, lines, gross revenue and review score.
 
-    Unknown sellers merge into one NULL row whose score is NULL (plain key equality).
+    The score is that of :func:`build_seller_review_score`; unknown sellers merge into one NULL
+    row without a score.
     """
-    measures = {
-        "line_item_count": F.count(F.lit(1)),
-        "gross_revenue": F.sum("gross_item_amount"),
-    }
-    out = _rollup_through_dimension(
-        fact.select("seller_key", "order_id", "gross_item_amount"),
-        dim_seller, "seller_key", ["seller_id", "seller_city", "seller_state"], measures)
-    scores = seller_scores.where(F.col("seller_key").isNotNull())
-    joined = out.join(scores, "seller_key", "left")
-    return joined.select("seller_key", "seller_id", "seller_city", "seller_state",
-                         "order_count", "line_item_count", "gross_revenue", "avg_review_score")
+    place = ["seller_key", "seller_id", "seller_city", "seller_state"]
+    orders = _orders_with_dimension(fact, dim_seller, place[0], place[1:],
+                                    {"gross_revenue": "gross_item_amount"})
+    score = F.when(F.col("seller_key").isNotNull(), ratio_half_up(F.col("_sum"), F.col("_n")))
+    # Several copies of a dimension row were folded into one, so an order counts once here.
+    return (orders.join(review_per_order, "order_id", "left").groupBy(*place).agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.sum("line_item_count").alias("line_item_count"),
+        _total("gross_revenue").alias("gross_revenue"),
+        F.sum("order_avg_review_score").alias("_sum"),
+        F.count("order_avg_review_score").alias("_n"))
+        .select(*place, "order_count", "line_item_count", "gross_revenue",
+                score.alias("avg_review_score")))
 
 
 class Marts:
@@ -188,7 +166,7 @@ class Marts:
     @property
     def seller_performance(self) -> DataFrame:
         return build_mart_seller_performance(self.core.fact_order_items, self.core.dim_seller,
-                                             self.seller_review_score)
+                                             self.review_per_order)
 
 
 def marts(spark: SparkSession, root: str) -> Marts:

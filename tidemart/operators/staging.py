@@ -6,7 +6,7 @@ holds only spaces, tabs, CR or LF is NULL before any cast. Casts are exact (ANSI
 malformed number or time fails the job instead of silently becoming NULL.
 
 Each model is a narrow projection of one scan (no shuffle); the only join, the category lookup,
-is against a 71-row table that is broadcast.
+is against a 71-row table, small enough to be broadcast.
 """
 
 from __future__ import annotations
@@ -22,13 +22,10 @@ TS = "timestamp_ntz"
 ORDER_STATUSES = ["created", "approved", "invoiced", "processing", "shipped", "delivered",
                   "unavailable", "canceled"]
 
-ID_WIDTH = 50
 TITLE_WIDTH = 255
 MESSAGE_WIDTH = 2000
 CATEGORY_WIDTH = 255
 
-# Upper bound on the lookup's size (it holds 71 rows); checked before it is broadcast.
-LOOKUP_BROADCAST_LIMIT = 10_000
 
 
 def nb_sql(col: str) -> str:
@@ -163,19 +160,15 @@ def stage_category_translation(lookup: DataFrame) -> DataFrame:
     return _select("stg_category_translation", lookup)
 
 
-def stage_products(raw_products: DataFrame, staged_lookup: DataFrame,
-                   broadcast_lookup: bool = True) -> DataFrame:
+def stage_products(raw_products: DataFrame, staged_lookup: DataFrame) -> DataFrame:
     """Seven integer measures, ``*_lenght`` renamed, English category or ``'unknown'``.
 
     The lookup match is exact text (case and spaces count). The lookup is a seed of a few dozen
-    rows; it is broadcast so the product scan never shuffles, and callers that cannot vouch for
-    its size pass ``broadcast_lookup=False`` to let the planner decide.
+    rows, which the planner broadcasts by itself.
     """
     lookup = staged_lookup.select(
         F.col("product_category_name").alias("_lookup_name"),
         F.col("product_category_name_english").alias("_lookup_english"))
-    if broadcast_lookup:
-        lookup = F.broadcast(lookup)
     products = _select("stg_products", raw_products)
     joined = products.join(lookup, products.product_category_name_pt == lookup._lookup_name,
                            "left")
@@ -184,15 +177,13 @@ def stage_products(raw_products: DataFrame, staged_lookup: DataFrame,
         F.coalesce(F.col("_lookup_english"), F.lit("unknown"))).select(*PRODUCT_COLUMNS)
 
 
-def staging_view_sql(model: str, raw_namespace: str, staging_namespace: str,
-                     broadcast_lookup: bool = True) -> str:
+def staging_view_sql(model: str, raw_namespace: str, staging_namespace: str) -> str:
     """``SELECT`` text of a staging model over catalog tables, for a published view."""
     source, columns = STAGING_SELECTS[model]
     select = ", ".join(f"{expr} AS {name}" for expr, name in columns)
     if model != "stg_products":
         return f"SELECT {select} FROM {raw_namespace}.{source}"
-    hint = "/*+ BROADCAST(t) */ " if broadcast_lookup else ""
-    return (f"SELECT {hint}p.product_id, p.product_category_name_pt, "
+    return (f"SELECT p.product_id, p.product_category_name_pt, "
             f"coalesce(t.product_category_name_english, 'unknown') AS product_category_name_en, "
             + ", ".join(f"p.{c}" for c in PRODUCT_COLUMNS[3:])
             + f" FROM (SELECT {select} FROM {raw_namespace}.{source}) p "
@@ -200,17 +191,11 @@ def staging_view_sql(model: str, raw_namespace: str, staging_namespace: str,
             f"ON p.product_category_name_pt = t.product_category_name")
 
 
-def lookup_fits_broadcast(lookup: DataFrame, limit: int = LOOKUP_BROADCAST_LIMIT) -> bool:
-    """Size check before broadcasting the lookup: counts at most ``limit + 1`` rows."""
-    return lookup.limit(limit + 1).count() <= limit
-
-
 class Staging:
     """The eight staging models over one set of raw tables, built lazily."""
 
-    def __init__(self, raw: RawTables, broadcast_lookup: bool = True):
+    def __init__(self, raw: RawTables):
         self.raw = raw
-        self.broadcast_lookup = broadcast_lookup
 
     @property
     def orders(self) -> DataFrame:
@@ -242,17 +227,12 @@ class Staging:
 
     @property
     def products(self) -> DataFrame:
-        return stage_products(self.raw.products, self.category_translation,
-                              self.broadcast_lookup)
+        return stage_products(self.raw.products, self.category_translation)
 
 
 def staging(spark: SparkSession, root: str) -> Staging:
-    """Staging models over the raw tables stored in ``root``.
-
-    The category lookup is broadcast only after its size has been checked.
-    """
-    raw = RawTables(spark, root)
-    return Staging(raw, broadcast_lookup=lookup_fits_broadcast(raw.category_lookup))
+    """Staging models over the raw tables stored in ``root``."""
+    return Staging(RawTables(spark, root))
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -135,8 +135,7 @@ TABLE_BUILDERS: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]] = {
     "mart_customer_360": lambda r: marts.build_mart_customer_360(
         r("fact_order_items"), r("dim_customer")),
     "mart_seller_performance": lambda r: marts.build_mart_seller_performance(
-        r("fact_order_items"), r("dim_seller"),
-        marts.build_seller_review_score(r("fact_order_items"), r("review_per_order"))),
+        r("fact_order_items"), r("dim_seller"), r("review_per_order")),
 }
 
 

@@ -10,9 +10,11 @@ find their place from their rank among the pieces of equal length.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,17 +34,28 @@ _RANK_BITS = 48
 
 
 class WordIds(dict):
-    """The ids of each word as little-endian 32-bit integers, encoded when first asked for."""
+    """The ids of each word as little-endian 32-bit integers, encoded when first asked for.
 
-    def __init__(self, vocabulary: str, most: int = 400_000):
+    Words of letters go straight to a byte-pair engine that holds the same merges and is several
+    times as fast; all other words take the tokenizer's own way.
+    """
+
+    def __init__(self, vocabulary: str, most: int = 700_000):
         from tokenizers import Tokenizer
         super().__init__()
-        self.tokenizer, self.most = Tokenizer.from_str(vocabulary), most
+        self.tokenizer, self.most, self.merge = Tokenizer.from_str(vocabulary), most, _merger(json.loads(vocabulary))
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        small = word.lower()
+        if self.merge and len(small) > 1 and word[-1] in ".," and small[-2].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif self.merge and small.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word):
+            ids = np.array(self.merge(small.encode() + _WORD_END), "<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -57,6 +70,34 @@ class WordIds(dict):
         return b"".join(parts)
 
 
+# Stands for the end of a word; no UTF-8 text holds this byte.
+_WORD_END = b"\xff"
+
+
+def _merger(vocabulary: dict) -> Callable[[bytes], list[int]] | None:
+    """A function from the bytes of a lower-case word to its ids, or None for other kinds of vocabulary.
+
+    It merges by id, which is right only where ids follow the order of the merges and words end in a mark.
+    """
+    import tiktoken
+    model, end = vocabulary["model"], vocabulary["model"].get("end_of_word_suffix")
+    merges = [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
+    made = [model["vocab"][m.replace(" ", "")] for m in merges]
+    lower = '"Lowercase"' in json.dumps(vocabulary["normalizer"])
+    if not end or not lower or made != sorted(made):
+        return None
+    # Byte-level vocabularies write a printable byte as its own character and the others from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    added = {t["content"] for t in vocabulary["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token.removesuffix(end)) + _WORD_END * token.endswith(end): i
+             for token, i in model["vocab"].items() if token not in added}
+    ranks.setdefault(_WORD_END, max(ranks.values()) + 1)
+    engine = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    return engine._core_bpe.encode_single_piece
+
+
 def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """The ids of each document and ``end_id``, cut into pieces of ``capacity`` ids.
 

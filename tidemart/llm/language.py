@@ -20,12 +20,12 @@ from tidemart.llm.frames import read_table
 from tidemart.llm.hashing import text_bytes
 
 UNKNOWN = "und"
-HIDDEN = 16
+HIDDEN = 8
 # Texts are read in segments of this many bytes, many at a time.
 SEGMENT, BATCH = 128, 2048
 # At most this many documents of each language train the network, with four windows each.
 TRAINING_ROWS, WINDOW_BYTES, WINDOWS = 800, 64, 4
-STEPS, STEP_ROWS, RATE = 400, 256, 0.01
+STEPS, STEP_ROWS, RATE = 200, 128, 0.02
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

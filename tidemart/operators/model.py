@@ -5,7 +5,8 @@ estimate, delivery time, status, item count, price, freight, number of sellers),
 reviews. The label is 1 when the order's mean review score is at most 2. Orders whose id ends
 in the hex digit ``f`` are held out as the test set (about 1/16 of orders, chosen by id so the
 split is stable across runs). A regularised logistic regression over standardised features
-is fitted; training and scoring are Spark ML stages, so features, fitting and
+is fitted; the status is a set of categories, a missing time has a flag of its own, and being more
+than a day late or not delivered at all is a feature by itself, since scores drop there at once; training and scoring are Spark ML stages, so features, fitting and
 predictions are all computed in executors; the fitted pipeline is saved next to its test AUC.
 """
 
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,14 @@ from tidemart.session import work_dir
 from tidemart.sources.tables import RawTables
 
 LOW_SCORE = 2
-NUMERIC_FEATURES = [
+MEASURED_FEATURES = [
     "delay_days", "delivery_days", "estimated_days", "approval_hours", "carrier_days",
-    "not_delivered", "item_count", "seller_count", "product_count", "price_total",
-    "freight_total", "price_max", "freight_share",
+    "item_count", "seller_count", "product_count", "price_total", "freight_total", "price_max",
+    "freight_share",
 ]
+# Measures that may be missing; those of an order without lines are all missing together.
+FLAGGED_FEATURES = ["delay_days", "estimated_days", "approval_hours", "carrier_days", "item_count"]
+NUMERIC_FEATURES = ["failed_delivery", *MEASURED_FEATURES, *(f"no_{c}" for c in FLAGGED_FEATURES)]
 
 
 def _days(later: str, earlier: str) -> F.Column:
@@ -42,7 +46,7 @@ def _days(later: str, earlier: str) -> F.Column:
 
 
 def order_features(orders_now: DataFrame, current_lines: DataFrame) -> DataFrame:
-    """One row per order with delivery, price and freight features; NULL becomes -1."""
+    """One row per order with delivery, price and freight features; NULL becomes 0 with a flag."""
     lines = current_lines.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("double").alias("item_count"),
         F.count_distinct("seller_id").cast("double").alias("seller_count"),
@@ -60,11 +64,14 @@ def order_features(orders_now: DataFrame, current_lines: DataFrame) -> DataFrame
           - F.unix_micros(F.col("order_purchase_ts").cast("timestamp"))) / 3.6e9)
         .alias("approval_hours"),
         _days("order_delivered_carrier_ts", "order_purchase_ts").alias("carrier_days"),
-        F.col("order_delivered_customer_ts").isNull().cast("double").alias("not_delivered"))
+        F.coalesce(F.col("order_delivered_customer_ts") > F.col("order_estimated_delivery_ts")
+                   + F.expr("INTERVAL 24 HOURS"), F.col("order_delivered_customer_ts").isNull())
+        .cast("double").alias("failed_delivery"))
     feats = orders.join(lines, "order_id", "left").withColumn(
         "freight_share", F.try_divide(F.col("freight_total"),
                                       F.col("price_total") + F.col("freight_total")))
-    return feats.fillna(-1.0, subset=NUMERIC_FEATURES)
+    flags = {f"no_{c}": F.col(c).isNull().cast("double") for c in FLAGGED_FEATURES}
+    return feats.withColumns(flags).fillna(0.0, subset=NUMERIC_FEATURES)
 
 
 def labelled_orders(raw: RawTables) -> DataFrame:
@@ -97,7 +104,8 @@ def train_low_score_model(raw: RawTables, model_path: str) -> LowScoreModel:
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="status", outputCol="status_index", handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
-        VectorAssembler(inputCols=NUMERIC_FEATURES + ["status_index"], outputCol="features"),
+        OneHotEncoder(inputCol="status_index", outputCol="status_category"),
+        VectorAssembler(inputCols=[*NUMERIC_FEATURES, "status_category"], outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=100,
                            regParam=0.01, standardization=True),
     ])

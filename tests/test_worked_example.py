@@ -70,10 +70,9 @@ r5,o4,3,,,2019-01-05 00:00:00,2019-01-06 00:00:00
 }
 
 
-@pytest.fixture(scope="module")
-def example_root(spark, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("example"))
-    for name, text in INPUTS.items():
+def write_example(spark, inputs, root):
+    """Store CSV texts as raw tables in ``root``."""
+    for name, text in inputs.items():
         rows = list(csv.reader(io.StringIO(text)))
         header, body = rows[0], [[v if v != "" else None for v in r] for r in rows[1:]]
         columns = header if name == "category_translation" else header + ["load_date"]
@@ -83,6 +82,11 @@ def example_root(spark, tmp_path_factory):
     return root
 
 
+@pytest.fixture(scope="module")
+def example_root(spark, tmp_path_factory):
+    return write_example(spark, INPUTS, str(tmp_path_factory.mktemp("example")))
+
+
 def _rows(df, cols):
     return sorted([tuple(r[c] for c in cols) for r in df.collect()], key=repr)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemart.session import work_dir
 
@@ -24,6 +25,15 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
     return names
 
 
+# Beyond this many rows a stored table is shuffled to a join instead of broadcast.
+BROADCAST_ROWS = 500_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """``df``, a stored table of narrow rows, marked for broadcast if it has few enough of them."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared working folder and read back.
 

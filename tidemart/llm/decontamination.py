@@ -12,26 +12,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm.frames import free_names, read_table, stored
+from tidemart.llm.frames import free_names, read_table, small, stored
 
 WINDOW = 13
 # A document is contaminated when one word in this many, or more, lies in an occurrence.
 HIT_RATIO = 20
-# Beyond this many rows the benchmark side is shuffled instead of broadcast.
-BROADCAST_ROWS = 500_000
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All ASCII characters but letters and digits.
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def _split(text: Column) -> Column:
+    """Words as written; an empty one stands before or after separators at the ends of a text."""
+    return F.split(text, SEPARATORS)
+
+
+def _folded(words: Column) -> Column:
+    return F.transform(words, lambda word: F.translate(word, UPPER, LOWER))
 
 
 def words_of(text: Column) -> Column:
     """Runs of ASCII letters and digits and of characters beyond ASCII, A-Z as a-z."""
-    return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
+    return F.filter(_folded(_split(text)), lambda word: word != "")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df``, a stored table, marked for broadcast if it has few enough rows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def word_count(text: Column) -> Column:
+    """The number of words; 0 for a null text."""
+    words = _split(text)
+    ends = F.when(words[0] == "", 1).otherwise(0) + F.when((F.size(words) > 1) & (F.element_at(words, -1) == ""), 1).otherwise(0)
+    return F.when(text.isNull(), 0).otherwise(F.size(words) - ends)
 
 
 def item_windows(items: DataFrame, window: int, item_id: str = "item_id", text: str = "text") -> DataFrame:
@@ -49,11 +59,13 @@ def item_windows(items: DataFrame, window: int, item_id: str = "item_id", text:
 
 def anchored(windows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """``windows`` with ``anchor``, its word with the fewest occurrences in ``docs``, and ``ahead``,
-    the number of words before it."""
-    vocabulary = stored(windows.select(F.explode("words").alias("word")).distinct(), "vocabulary")
-    counts = (docs.select(F.explode(words_of(F.col(text))).alias("word"))
-              .join(_small(vocabulary), "word").groupBy("word").agg(F.count("*").alias("n")))
+    the number of words before it. Here all letters count in lower case."""
+    vocabulary = stored(windows.select(F.explode("words").alias("word"))
+                        .select(F.lower("word").alias("word")).distinct(), "vocabulary")
+    counts = (docs.select(F.explode(_split(F.col(text))).alias("word")).select(F.lower("word").alias("word"))
+              .join(small(vocabulary), "word").groupBy("word").agg(F.count("*").alias("n")))
     ranked = (windows.select("words", "item_ids", F.posexplode("words").alias("ahead", "word"))
+              .withColumn("word", F.lower("word"))
               .join(counts, "word", "left")
               .groupBy("words").agg(F.first("item_ids").alias("item_ids"),
                                     F.min(F.struct(F.coalesce("n", F.lit(0)), "ahead", "word")).alias("rarest")))
@@ -64,14 +76,16 @@ def occurrences(docs: DataFrame, items: DataFrame, keys: list[str], text: str =
                 window: int = WINDOW) -> DataFrame:
     """``keys``, ``start`` (from 0), ``length`` and ``item_ids`` of each window found in ``docs``."""
     windows = stored(item_windows(items, window), "windows")
-    search = _small(stored(anchored(windows, docs, text), "anchors"))
-    places = (docs.select(*keys, words_of(F.col(text)).alias("doc_words"))
+    search = small(stored(anchored(windows, docs, text), "anchors"))
+    # The join ignores the case of all letters, a wider match; the comparison folds only A-Z.
+    places = (docs.select(*keys, _split(F.col(text)).alias("doc_words"))
               .select(*keys, "doc_words", F.posexplode("doc_words").alias("place", "word")))
     start = F.col("place") - F.col("ahead")
     fits = (start >= 0) & (start + F.size("words") <= F.size("doc_words"))
-    same = F.slice("doc_words", F.greatest(start, F.lit(0)) + 1, F.size("words")) == F.col("words")
-    return (places.join(search, (F.col("word") == F.col("anchor")) & fits & same)
-            .select(*keys, start.alias("start"), F.size("words").alias("length"), "item_ids"))
+    same = _folded(F.slice("doc_words", F.greatest(start, F.lit(0)) + 1, F.size("words"))) == F.col("words")
+    blank = F.when(F.col("doc_words")[0] == "", 1).otherwise(0)
+    return (places.join(search, (F.lower("word") == F.col("anchor")) & fits & same)
+            .select(*keys, (start - blank).alias("start"), F.size("words").alias("length"), "item_ids"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -91,12 +105,12 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     of = (found.select(*keys, F.explode("item_ids").alias("item_id")).distinct()
           .groupBy(F.col("hit_id").alias("of_id"), F.col("hit_key").alias("of_key"))
           .agg(F.sort_array(F.collect_list("item_id")).alias("item_ids")))
-    counted = texts.select("doc_id", "text_key", F.coalesce(F.size(words_of(F.col("text"))), F.lit(0)).alias("n_words"))
+    counted = texts.select("doc_id", "text_key", word_count(F.col("text")).alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return (counted
             .join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")), "left")
             .join(of, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key")), "left")
-            .select("doc_id", "text_key", F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"),
+            .select("doc_id", "text_key", F.col("n_words").cast("long").alias("n_words"),
                     n_hit.cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
                     ((n_hit > 0) & (n_hit * hit_ratio >= F.col("n_words"))).alias("contaminated")))

@@ -18,6 +18,7 @@ from tidemart.operators.core import core
 from tidemart.operators.marts import marts
 from tidemart.operators.ranking import global_positions, quantile_group
 from tidemart.operators.staging import stage_orders, staging
+from tidemart.session import checkpoint_root
 from tidemart.sources.tables import RawTables
 
 
@@ -112,8 +113,9 @@ def build_rfm_segments(recency: DataFrame) -> DataFrame:
     Each score needs an exact global position; positions come from a range-partitioned sort
     (see :mod:`tidemart.operators.ranking`), never from a single-partition window.
     """
+    checkpoint_root(recency.sparkSession)
     base = recency.select("customer_unique_id", "recency_days", "total_orders",
-                          "lifetime_value")
+                          "lifetime_value").checkpoint()  # read once for each score
     total = base.agg(F.count(F.lit(1)).alias("_n"))
     pid = F.col("customer_unique_id").asc()
     orders = {

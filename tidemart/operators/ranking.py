@@ -28,12 +28,14 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     # One range per available core by default: balanced ranges, and the per-partition count
     # table stays as small as the cluster.
     n_parts = partitions or spark.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n_parts, *order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1)
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # The id holds the partition above bit 33 and the row's place in the sorted partition below.
+    row_id = F.monotonically_increasing_id()
+    local = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+             .withColumn("_id", row_id)
+             .withColumn("_part", F.shiftright("_id", 33))
+             .withColumn("_local", F.col("_id").bitwiseAND((1 << 33) - 1)).drop("_id")
+             .checkpoint(eager=True))
+    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a window over it is bounded by the partition count.
     offsets = counts.withColumn(
         "_offset",

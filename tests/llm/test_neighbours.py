@@ -36,6 +36,7 @@ def test_recall_scores_and_copies(spark):
         assert r.rank == len(got[r.query_id])
     expected = brute(vectors, range(0, 3000, 50))
     assert set(got) == set(expected)
+    assert {len(found) for found in got.values()} == {5}
     hits = sum(len({i for i, _ in got[q]} & {i for i, _ in expected[q]}) for q in expected)
     assert hits >= 0.9 * 5 * len(expected)
     assert [i for i, _ in got[50]] == [40, 41, 42, 43, 44]

@@ -24,7 +24,7 @@ SAMPLE_ROWS = 20_000
 # A list for so many vectors, up to a number of lists; fewer vectors are all compared.
 LIST_ROWS, MAX_LISTS = 400, 256
 # Share of the lists that a query visits.
-PROBED = 0.6
+PROBED = 0.8
 BLOCK_COLUMNS = 16
 # Candidates go when the estimate exceeds the bound by this many deviations.
 CERTAINTY = 2.1
@@ -126,6 +126,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST, probed: float
     index = fit_index(_unit(chosen["vector"]), min(MAX_LISTS, -(-total // LIST_ROWS)))
     visits = math.ceil(probed * len(index.centres))
 
+    sample_lists = (index.sample @ index.centres.T).argmax(axis=1)
+
     @F.pandas_udf("int")
     def list_of(column: pd.Series) -> pd.Series:
         if column.empty:
@@ -138,9 +140,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST, probed: float
         for at in range(0, len(column), 256):
             own = _unit(column.iloc[at:at + 256]).astype(np.float32)
             lists = np.argsort(-(own @ index.centres.T), axis=1, kind="stable")[:, :visits]
-            close = own @ index.sample.T
-            # The query itself may be in the sample, so one more is needed.
-            rank = k + 1
+            # The bound holds for the visited lists alone, so that enough of their vectors stay within it.
+            visited = np.zeros((len(own), len(index.centres)), bool)
+            np.put_along_axis(visited, lists, True, axis=1)
+            close = np.where(visited[:, sample_lists], own @ index.sample.T, -1.0)
+            # The query itself may be in the sample, and a test may err now and then.
+            rank = k + 3
             kth = -np.partition(-close, rank - 1, axis=1)[:, rank - 1] if close.shape[1] >= rank else np.full(len(own), -1.0)
             out += zip(lists.astype("int32"), np.maximum(2 - 2 * kth, 0) + 1e-5, strict=True)
         return pd.DataFrame(out, columns=["lists", "bound"])

@@ -26,14 +26,16 @@ from tidemart.llm.hashing import row_slices, text_bytes, word_hashes
 TRAINING_ROWS = 8000
 THRESHOLD = 0.3
 MINED_VOTERS, MINED_WORDS = 12, 60
-# Words enter the classifier from this many standard errors of association on.
+# Words enter the classifier from an association of this many standard deviations on.
 STRONG = 5.0
+# The words of the lists are in it from the start, with this weight until the rows say otherwise.
+LISTED_WEIGHT = 4.0
 
 # Words that voters look for, by theme.
 LEXICONS = {
     "insult": "idiot idiots moron morons imbecile fool loser losers clown clowns scum jerk creep coward liar freak",
     "contempt": "stupid dumb pathetic worthless disgusting trash garbage useless filthy ugly vile hideous despicable",
-    "hostility": "hate despise shut kill die hurt destroy strangle choke stab",
+    "hostility": "hate despise kill hurt destroy strangle choke stab",
     "german": "idiot idioten dumm trottel versager abschaum widerlich wertlos erbärmlich müll hässlich lügner",
     "french": "idiot imbécile stupide ordure minable dégoûtant pathétique crétin abruti menteur déchet",
     "spanish": "idiota imbécil estúpido estúpida basura patético asqueroso payaso inútil escoria mentiroso",
@@ -71,7 +73,7 @@ def _hashes(words: str) -> np.ndarray:
 def lexicon_model() -> ToxicityModel:
     """The classifier in the absence of labelled documents: the word lists with equal weights."""
     words = _hashes(" ".join(LEXICONS.values()))
-    return ToxicityModel(words, np.full(len(words), 3.0), -3.0)
+    return ToxicityModel(words, np.full(len(words), LISTED_WEIGHT), -LISTED_WEIGHT)
 
 
 def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -100,11 +102,12 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 25) -> np.nd
 
 
 def _association(of: np.ndarray, column: np.ndarray, n: int, belief: np.ndarray) -> np.ndarray:
-    """Standard errors by which each word is more frequent in toxic than in clean documents."""
-    toxic = np.bincount(column, belief[of], n) + 0.5
-    clean = np.bincount(column, 1 - belief[of], n) + 0.5
-    ratio = np.log(toxic / (belief.sum() + 1)) - np.log(clean / ((1 - belief).sum() + 1))
-    return ratio / np.sqrt(1 / toxic + 1 / clean)
+    """How surely each word is more (or, below zero, less) frequent in toxic documents than in clean
+    ones: the signed root of the log-likelihood ratio, in standard deviations."""
+    total, share = np.bincount(column, minlength=n), belief.mean()
+    toxic = np.clip(np.bincount(column, belief[of], n), 1e-9, total - 1e-9)
+    ratio = toxic * np.log(toxic / (total * share)) + (total - toxic) * np.log((total - toxic) / (total * (1 - share)))
+    return np.sign(toxic - total * share) * np.sqrt(2 * np.maximum(ratio, 0))
 
 
 def fit(sample: pd.DataFrame) -> ToxicityModel:
@@ -134,23 +137,26 @@ def fit(sample: pd.DataFrame) -> ToxicityModel:
     belief = label_model(votes[:, votes.any(axis=0)], label)
 
     strength = _association(of, column, len(words), belief)
-    chosen = np.flatnonzero(np.abs(strength) > STRONG)
-    if not len(chosen):
-        return lexicon_model()
-    chosen = np.sort(chosen[np.argsort(-np.abs(strength[chosen]), kind="stable")][:400])
+    telling = np.argsort(-np.abs(strength), kind="stable")[:400]
+    listed = _hashes(" ".join(LEXICONS.values()))
+    chosen = np.union1d(telling[np.abs(strength[telling]) > STRONG], np.flatnonzero(np.isin(words, listed)))
     table = np.zeros((len(rows), len(chosen) + 1))
     table[:, -1] = 1
     used = np.isin(column, chosen)
     table[of[used], np.searchsorted(chosen, column[used])] = 1
-    weights = np.zeros(table.shape[1])
-    ridge = np.full(len(weights), 1.0)
-    ridge[-1] = 1e-6
+    expected = np.append(np.where(np.isin(words[chosen], listed), LISTED_WEIGHT, 0.0), -LISTED_WEIGHT)
+    weights, ridge = expected, np.ones(len(expected))
+    ridge[-1] = 10.0  # keeps the bias in reach of a single listed word when rows are few
     for _ in range(15):  # Newton's method for logistic regression on the probabilities
         p = 1 / (1 + np.exp(-np.clip(table @ weights, -30, 30)))
-        slope = table.T @ (p - belief) + ridge * weights
+        slope = table.T @ (p - belief) + ridge * (weights - expected)
         bend = (table * (p * (1 - p) + 1e-6)[:, None]).T @ table + np.diag(ridge)
         weights = weights - np.linalg.solve(bend, slope)
-    return ToxicityModel(words[chosen], weights[:-1], float(weights[-1]))
+    unseen = np.setdiff1d(listed, words[chosen])
+    known = np.concatenate([words[chosen], unseen])
+    order = np.argsort(known)
+    values = np.concatenate([weights[:-1], np.full(len(unseen), LISTED_WEIGHT)])
+    return ToxicityModel(known[order], values[order], float(weights[-1]))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, usable: Column | None, rows: int) -> pd.DataFrame:

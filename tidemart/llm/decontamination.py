@@ -24,7 +24,10 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _split(text: Column) -> Column:
-    """Words as written; an empty one stands before or after separators at the ends of a text."""
+    """Words as written; an empty one stands before or after separators at the ends of a text.
+
+    To be exploded with outer functions: for others Spark adds a filter that splits the text again.
+    """
     return F.split(text, SEPARATORS)
 
 
@@ -62,7 +65,7 @@ def anchored(windows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     the number of words before it. Here all letters count in lower case."""
     vocabulary = stored(windows.select(F.explode("words").alias("word"))
                         .select(F.lower("word").alias("word")).distinct(), "vocabulary")
-    counts = (docs.select(F.explode(_split(F.col(text))).alias("word")).select(F.lower("word").alias("word"))
+    counts = (docs.select(F.explode_outer(_split(F.col(text))).alias("word")).select(F.lower("word").alias("word"))
               .join(small(vocabulary), "word").groupBy("word").agg(F.count("*").alias("n")))
     ranked = (windows.select("words", "item_ids", F.posexplode("words").alias("ahead", "word"))
               .withColumn("word", F.lower("word"))
@@ -76,16 +79,20 @@ def occurrences(docs: DataFrame, items: DataFrame, keys: list[str], text: str =
                 window: int = WINDOW) -> DataFrame:
     """``keys``, ``start`` (from 0), ``length`` and ``item_ids`` of each window found in ``docs``."""
     windows = stored(item_windows(items, window), "windows")
-    search = small(stored(anchored(windows, docs, text), "anchors"))
-    # The join ignores the case of all letters, a wider match; the comparison folds only A-Z.
+    search = stored(anchored(windows, docs, text), "anchors")
+    search = search.select("item_ids", "ahead", "anchor", F.size("words").alias("length"),
+                           F.array_join("words", " ").alias("phrase"))
+    # The join ignores the case of all letters, a wider match; the comparison folds only A-Z. Its
+    # condition has no lambda function: with one, Spark would copy all words of a document for each.
     places = (docs.select(*keys, _split(F.col(text)).alias("doc_words"))
-              .select(*keys, "doc_words", F.posexplode("doc_words").alias("place", "word")))
+              .select(*keys, "doc_words", F.posexplode_outer("doc_words").alias("place", "word")))
     start = F.col("place") - F.col("ahead")
-    fits = (start >= 0) & (start + F.size("words") <= F.size("doc_words"))
-    same = _folded(F.slice("doc_words", F.greatest(start, F.lit(0)) + 1, F.size("words"))) == F.col("words")
+    fits = (start >= 0) & (start + F.col("length") <= F.size("doc_words"))
+    found = F.slice("doc_words", F.greatest(start, F.lit(0)) + 1, F.col("length"))
+    same = F.translate(F.array_join(found, " "), UPPER, LOWER) == F.col("phrase")
     blank = F.when(F.col("doc_words")[0] == "", 1).otherwise(0)
-    return (places.join(search, (F.lower("word") == F.col("anchor")) & fits & same)
-            .select(*keys, (start - blank).alias("start"), F.size("words").alias("length"), "item_ids"))
+    return (places.join(small(search), (F.lower("word") == F.col("anchor")) & fits & same)
+            .select(*keys, (start - blank).alias("start"), "length", "item_ids"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -147,11 +147,12 @@ def fit(sample: pd.DataFrame) -> ToxicityModel:
     expected = np.append(np.where(np.isin(words[chosen], listed), LISTED_WEIGHT, 0.0), -LISTED_WEIGHT)
     weights, ridge = expected, np.ones(len(expected))
     ridge[-1] = 10.0  # keeps the bias in reach of a single listed word when rows are few
-    for _ in range(15):  # Newton's method for logistic regression on the probabilities
+    for _ in range(60):  # Newton's method for logistic regression on the probabilities
         p = 1 / (1 + np.exp(-np.clip(table @ weights, -30, 30)))
         slope = table.T @ (p - belief) + ridge * (weights - expected)
         bend = (table * (p * (1 - p) + 1e-6)[:, None]).T @ table + np.diag(ridge)
-        weights = weights - np.linalg.solve(bend, slope)
+        step = np.linalg.solve(bend, slope)
+        weights = weights - step * min(1, 1 / np.abs(step).max())  # a full step can overshoot for good
     unseen = np.setdiff1d(listed, words[chosen])
     known = np.concatenate([words[chosen], unseen])
     order = np.argsort(known)

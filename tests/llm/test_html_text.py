@@ -28,6 +28,19 @@ def test_written_page(labeller):
         "A headline & more", "First paragraph, in two lines.", "Second one is here.", "Short.", "An item, listed.", "Another."]
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><p>One.</p><p>Two.</p>",
+    "<head><title>T</title><style>p{}</style><p>One.</p><p>Two.</p>",
+    "<head><title>T</title>One.<p>Two.</p>",
+    "<title>T</title><p>One.</p><p>Two.</p>",
+    "<p>One.</p><svg width=1 /><p>Two.</p>",
+    "<p>One. <math/></p><p>Two.</p>",
+    "<p>One.</p><svg><title/><style/><text>T</text></svg><p>Two.</p>",
+    "<head><title>T</title></head><body><p>One.</p><svg><title>T</title><text>T</text></svg><p>Two.</p>"])
+def test_silent_elements_end_where_they_should(page):
+    assert [b.text for b in page_blocks(page)] == ["One.", "Two."]
+
+
 def test_unseen_generated_pages(labeller):
     right = total = 0
     for page in labelled_pages(200, seed=9):

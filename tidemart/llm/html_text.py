@@ -21,7 +21,9 @@ from tidemart.llm.frames import read_table
 from tidemart.llm.page_samples import labelled_pages
 
 # Elements whose content is never text of the page.
-SILENT = frozenset("head script style template noscript svg iframe object canvas math audio video".split())
+SILENT = frozenset("head title script style template noscript svg iframe object canvas math audio video".split())
+# All that can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("head title script style template noscript base basefont bgsound link meta noframes html".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that run along within a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
@@ -67,7 +69,8 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open = [("", frozenset(), None)]
-        self.silent, self.parts, self.linked, self.in_link = 0, [], 0, False
+        self.silent: list[str] = []  # the open elements without text, from the outside in
+        self.parts, self.linked, self.in_link = [], 0, False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -83,11 +86,14 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.silent == ["head"] and tag not in IN_HEAD:
+            self.silent = []
         if self.silent:
-            self.silent += tag in SILENT
+            if tag in SILENT:
+                self.silent.append(tag)
         elif tag in SILENT:
             self.end_block()
-            self.silent = 1
+            self.silent = [tag]
         elif tag in INLINE or tag in VOID:
             self.in_link = self.in_link or tag == "a"
             if tag == "br":
@@ -112,8 +118,12 @@ class _Blocks(HTMLParser):
             self.open.append((tag, around | found, label))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            self.silent -= tag in SILENT
+        if tag in self.silent:
+            while self.silent.pop() != tag:
+                pass
+        elif self.silent:
+            if self.silent == ["head"] and tag in ("body", "html"):
+                self.silent = []
         elif tag == "a":
             self.in_link = False
         elif tag not in INLINE:
@@ -125,8 +135,12 @@ class _Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an element in HTML
+        if self.silent and self.silent[-1] == tag and ("svg" in self.silent or "math" in self.silent):
+            self.silent.pop()  # but it does in drawings and formulas
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.parts.append(data)
             self.linked += len(data) * self.in_link

@@ -32,6 +32,14 @@ def test_drops_what_a_host_repeats(spark):
     assert {(r.doc_id, r.text) for r in got.collect()} == brute(rows, 0.3, 3)
 
 
+def test_line_on_about_a_tenth_of_the_pages(spark):
+    rows = [(i, ("Footer\n" if i < n else "") + ("Quote\n" if i >= 95 else "") + f"story {i}", host, None, None)
+            for host, n in (("a", 8), ("b", 10), ("c", 13)) for i in range(100)]
+    got = drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not [r for r in got if "Footer" in r.text]
+    assert sum("Quote" in r.text for r in got) == 15
+
+
 def test_counts_and_empty_table(spark):
     rows = [(i, f"Menu\nstory {i}", "a", "x", "y") for i in range(6)]
     df = spark.createDataFrame(rows, SCHEMA)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemart.llm.frames import free_names, read_table, stored
 
-MAX_SHARE = 0.1
+# Headers and footers stand on about a tenth of a host's pages or more, other lines on less than a twentieth.
+MAX_SHARE = 0.06
 MIN_PAGES = 5
 
 

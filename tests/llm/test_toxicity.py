@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tidemart.llm.toxicity import drop_toxic, held_out, label_model, with_toxicity
+from tidemart.llm.hashing import text_bytes, word_hashes
+from tidemart.llm.toxicity import drop_toxic, fit, held_out, label_model, with_toxicity
 
 SCHEMA = "doc_id long, text string, score string, toxic int"
 LABELS = "doc_id long, quality int, toxic int"
@@ -23,6 +26,27 @@ def test_label_model_weighs_voters():
     assert ((belief > 0.5) == truth).mean() > 0.9
 
 
+def test_language_with_few_labelled_rows():
+    rnd = random.Random(6)
+
+    def sample(small, large):
+        rows = []
+        for i in range(small + large):
+            name, n = ("s", 16) if i < small else ("l", 6)
+            toxic = i % 7 == 0
+            words = rnd.choices([f"{name}{k}" for k in range(300)], k=40)
+            words += rnd.sample([f"{name}bad{k}" for k in range(n)], 4 if i < small else 2) if toxic else []
+            hashes = np.unique(word_hashes(*text_bytes(pa.array([" ".join(words)])))[0])
+            rows.append((int(toxic), hashes.tobytes(), [False] * 3))
+        return pd.DataFrame(rows, columns=["toxic", "words", "patterns"])
+
+    model, unseen = fit(sample(140, 1500)), sample(350, 0)
+    hashes = [np.frombuffer(x, np.uint64) for x in unseen["words"]]
+    found = model.scores(np.concatenate(hashes), np.cumsum([0, *map(len, hashes)])) >= 0.3
+    toxic = unseen["toxic"] == 1
+    assert found[toxic].mean() > 0.8 and found[~toxic].mean() < 0.02
+
+
 def documents(n=900):
     rnd = random.Random(4)
     rows, labels = [], []

@@ -25,9 +25,11 @@ from tidemart.llm.hashing import row_slices, text_bytes, word_hashes
 # At most this many labelled documents train the classifier.
 TRAINING_ROWS = 8000
 THRESHOLD = 0.3
-MINED_VOTERS, MINED_WORDS = 12, 60
-# Words enter the classifier from an association of this many standard deviations on.
-STRONG = 5.0
+MINED_VOTERS = 12
+# Words enter the classifier from an association of so many standard deviations on and in so many
+# documents at least, and are held to their first weight so firmly. Rows left out in turn decide between
+# these settings: a language with few labelled rows needs a low cut and free weights, noisy labels the opposite.
+SETTINGS, FOLDS = ((5.0, 5, 1.0), (4.0, 3, 0.3), (4.0, 3, 0.1), (3.5, 3, 0.1), (3.0, 3, 0.1)), 4
 # The words of the lists are in it from the start, with this weight until the rows say otherwise.
 LISTED_WEIGHT = 4.0
 
@@ -110,15 +112,36 @@ def _association(of: np.ndarray, column: np.ndarray, n: int, belief: np.ndarray)
     return np.sign(toxic - total * share) * np.sqrt(2 * np.maximum(ratio, 0))
 
 
+def _loss(model: ToxicityModel, sample: pd.DataFrame) -> float:
+    """Minus the log-likelihood of the labels."""
+    rows = [np.frombuffer(x, np.uint64) for x in sample["words"]]
+    score = model.scores(np.concatenate(rows), np.cumsum([0, *map(len, rows)]))
+    right = np.where(sample["toxic"].to_numpy() == 1, score, 1 - score)
+    return -np.log(np.clip(right, 0.01, 1)).sum()
+
+
 def fit(sample: pd.DataFrame) -> ToxicityModel:
-    """The classifier from ``toxic``, ``words`` (distinct word hashes as bytes) and ``patterns``."""
+    """The classifier from ``toxic``, ``words`` (distinct word hashes as bytes) and ``patterns``.
+
+    The setting is the one whose classifiers best predict rows they have not seen.
+    """
+    if len(sample) < 10 * FOLDS:
+        return fit_with(sample, *SETTINGS[0])
+    sample = sample.sort_values("words", ignore_index=True)  # Spark hands over the rows in any order
+    fold = np.arange(len(sample)) % FOLDS
+    losses = [sum(_loss(fit_with(sample[fold != k], *how), sample[fold == k]) for k in range(FOLDS)) for how in SETTINGS]
+    return fit_with(sample, *SETTINGS[int(np.argmin(losses))])
+
+
+def fit_with(sample: pd.DataFrame, strong: float, least: int, pull: float) -> ToxicityModel:
+    """The classifier with one of the ``SETTINGS``."""
     if sample["toxic"].nunique() < 2:
         return lexicon_model()
     label = sample["toxic"].to_numpy(float)
     rows = [np.frombuffer(x, np.uint64) for x in sample["words"]]
     of = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
     words, column, counts = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
-    common = counts >= 5
+    common = counts >= least
     words, renumber = words[common], np.cumsum(common) - 1
     of, column = of[common[column]], renumber[column[common[column]]]
 
@@ -126,8 +149,8 @@ def fit(sample: pd.DataFrame) -> ToxicityModel:
         return np.bincount(of[np.isin(column, chosen)], minlength=len(rows)) > 0
 
     strength = _association(of, column, len(words), label)
-    mined = np.argsort(-strength, kind="stable")[:MINED_WORDS]
-    mined = mined[strength[mined] > STRONG]
+    mined = np.argsort(-strength, kind="stable")
+    mined = mined[strength[mined] > strong]
     lists = [np.flatnonzero(np.isin(words, _hashes(x))) for x in LEXICONS.values()]
     lists += [mined[k::MINED_VOTERS] for k in range(MINED_VOTERS)]
     toxic = np.stack([containing(x) for x in lists], axis=1).astype(int)
@@ -139,13 +162,13 @@ def fit(sample: pd.DataFrame) -> ToxicityModel:
     strength = _association(of, column, len(words), belief)
     telling = np.argsort(-np.abs(strength), kind="stable")[:400]
     listed = _hashes(" ".join(LEXICONS.values()))
-    chosen = np.union1d(telling[np.abs(strength[telling]) > STRONG], np.flatnonzero(np.isin(words, listed)))
+    chosen = np.union1d(telling[np.abs(strength[telling]) > strong], np.flatnonzero(np.isin(words, listed)))
     table = np.zeros((len(rows), len(chosen) + 1))
     table[:, -1] = 1
     used = np.isin(column, chosen)
     table[of[used], np.searchsorted(chosen, column[used])] = 1
     expected = np.append(np.where(np.isin(words[chosen], listed), LISTED_WEIGHT, 0.0), -LISTED_WEIGHT)
-    weights, ridge = expected, np.ones(len(expected))
+    weights, ridge = expected, np.full(len(expected), pull)
     ridge[-1] = 10.0  # keeps the bias in reach of a single listed word when rows are few
     for _ in range(60):  # Newton's method for logistic regression on the probabilities
         p = 1 / (1 + np.exp(-np.clip(table @ weights, -30, 30)))

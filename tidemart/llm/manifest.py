@@ -21,12 +21,14 @@ from tidemart.operators.ranking import global_positions
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 # Children of a node, 2 to 36.
 FAN_OUT = 8
+WIDTH = 32
 
 
 @dataclass
 class Manifest:
     """``root`` (one row: ``address``, ``digest``), ``records`` (``digest``, ``children``) and ``leaves``, the
-    given rows with their ``address``: the digits on the way down. The first ``part_digits`` lead to a part."""
+    given rows with their ``address``: the digits on the way down. The first ``part_digits`` lead to a part.
+    Digests are stored as 32 bytes each, a node's ``children`` as one value."""
 
     root: DataFrame
     records: DataFrame
@@ -42,6 +44,10 @@ def record_digest(*fields: Column) -> Column:
     return F.sha2(F.concat(*map(coded, fields)), 256)
 
 
+def _text(digests: Column) -> Column:
+    return F.lower(F.hex(digests))
+
+
 def _digits(place: Column, total: Column, fan_out: int) -> Column:
     """``place`` among ``total`` leaves as digits, as many as the tree is high; none for a lone leaf."""
     def based(number: Column) -> Column:
@@ -54,7 +60,7 @@ def _lengths(rows: DataFrame) -> set[int]:
 
 
 def build_manifest(rows: DataFrame, part: str, order: str, leaf: str = "leaf", fan_out: int = FAN_OUT) -> Manifest:
-    """The manifest of ``rows``, whose column ``leaf`` holds their digests.
+    """The manifest of ``rows``, whose column ``leaf`` holds their digests of 32 bytes.
 
     Within a ``part`` leaves ascend by ``order``; rows that repeat its value are leaves of their own, ordered
     by digest. Parts ascend bytewise. Nulls come first in both. Digests alone are sorted and sent around.
@@ -75,13 +81,14 @@ def build_manifest(rows: DataFrame, part: str, order: str, leaf: str = "leaf", f
         if length in lengths:
             level = own.where(F.length("address") == length)
             nodes = level if nodes is None else nodes.union(level)
-        children = F.transform(F.sort_array(F.collect_list(F.struct("address", "digest"))), lambda x: x["digest"])
-        runs = stored(nodes.groupBy(F.substring("address", 1, length - 1).alias("above")).agg(children.alias("children"))
-                      .select(F.col("above").alias("address"), F.sha2(F.array_join("children", ""), 256).alias("digest"),
-                              "children"), "runs")
+        children = F.transform(F.sort_array(F.collect_list(F.struct("address", "digest"))), lambda x: _text(x["digest"]))
+        runs = stored(nodes.groupBy(F.substring("address", 1, length - 1).alias("above"))
+                      .agg(F.array_join(children, "").alias("children"))
+                      .select(F.col("above").alias("address"), F.unhex(F.sha2("children", 256)).alias("digest"),
+                              F.unhex("children").alias("children")), "runs")
         records.append(runs.select("digest", "children"))
         nodes = runs.select("address", "digest")
-    found = records[0] if records else own.select("digest", F.array("digest").alias("children")).limit(0)
+    found = records[0] if records else own.select("digest", F.col("digest").alias("children")).limit(0)
     for level in records[1:]:
         found = found.union(level)
     digits = 0
@@ -91,43 +98,40 @@ def build_manifest(rows: DataFrame, part: str, order: str, leaf: str = "leaf", f
 
 
 def proofs(manifest: Manifest, requests: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
-    """``requests``, rows of ``manifest.leaves``, with ``found``, the digest their address leads to, ``part_root``,
-    ``root`` and ``steps``: from the leaf to the root, the digests ``before`` and ``after`` it in its run."""
+    """``requests``, rows of ``manifest.leaves``, with ``found``, the digest their address leads to, ``part_root`` and
+    ``steps``: from the leaf to the root, the digests ``before`` and ``after`` it in its run."""
     payload = F.struct(*requests.columns).alias("request")
-    lengths = _lengths(requests)
-    at_part = manifest.part_digits
-    steps = F.array().cast("array<struct<before:string,after:string>>")
-    open_nodes = manifest.root.select("address", F.col("digest").alias("at"), F.col("digest").alias("root"),
-                                      F.when(F.lit(at_part == 0), F.col("digest")).alias("part_root"), steps.alias("steps"))
-    done = [open_nodes.join(requests.where("address = ''").select("address", payload), "address")
-            .select("request", F.col("at").alias("found"), "part_root", "root", "steps")] if 0 in lengths or not lengths else []
+    lengths, at_part = _lengths(requests), manifest.part_digits
+    steps = F.array().cast("array<struct<before:binary,after:binary>>").alias("steps")
+    nodes = manifest.root.select("address", F.col("digest").alias("at"),
+                                 F.when(F.lit(at_part == 0), F.col("digest")).alias("part_root"), steps)
+    columns = ["request", "found", "part_root", "steps"]
+    found = (nodes.join(requests.where("address = ''").select("address", payload), "address")
+             .withColumnRenamed("at", "found").select(columns))
+    place = F.col("place")
+    child = F.substring("children", place * WIDTH + 1, F.lit(WIDTH))
+    step = F.struct(F.substring("children", F.lit(1), place * WIDTH).alias("before"),
+                    F.substring("children", (place + 1) * WIDTH + 1, F.lit(fan_out * WIDTH)).alias("after"))
     for depth in range(1, max(lengths, default=0) + 1):
-        seen = open_nodes.join(manifest.records, F.col("at") == F.col("digest")).drop("at", "digest")
-        place = F.col("place")
-        step = F.struct(F.array_join(F.slice("children", F.lit(1), place), "").alias("before"),
-                        F.array_join(F.slice("children", place + 2, F.lit(fan_out)), "").alias("after"))
+        # Records are looked up by digest alone, so that paths are sent around once a step, by address.
+        children = nodes.select("address", "at").join(manifest.records, F.col("at") == F.col("digest")).select("address", "children")
+        seen = nodes.drop("at").join(children, "address")
         # The latest step comes first: the path is reversed as it grows.
-        taken = [F.element_at("children", place + 1).alias("at"), "root",
-                 F.when(F.lit(depth == at_part), F.element_at("children", place + 1)).otherwise(F.col("part_root")).alias("part_root"),
-                 F.concat(F.array(step), "steps").alias("steps")]
+        taken = [(child if depth == at_part else F.col("part_root")).alias("part_root"), F.concat(F.array(step), "steps").alias("steps")]
         if depth in lengths:
-            # At most one run of leaves meets here, so its path is sent once and not with every row.
+            # The rows asked for in a run of leaves share its path until here.
             asked = (requests.where(F.length("address") == depth)
                      .groupBy(F.substring("address", 1, depth - 1).alias("address")).agg(F.collect_list(payload).alias("asked")))
-            done.append(seen.join(asked, "address").drop("address").withColumn("request", F.explode("asked"))
-                        .withColumn("place", F.conv(F.substring("request.address", depth, 1), fan_out, 10).cast("int"))
-                        .select("request", *taken).withColumnRenamed("at", "found")
-                        .select("request", "found", "part_root", "root", "steps"))
+            found = found.union(seen.join(asked, "address").drop("address").withColumn("request", F.explode("asked"))
+                                .withColumn("place", F.conv(F.substring("request.address", depth, 1), fan_out, 10).cast("int"))
+                                .select("request", child.alias("found"), *taken))
         if depth < max(lengths):
             wanted = requests.where(F.length("address") > depth).select(F.substring("address", 1, depth).alias("address")).distinct()
-            open_nodes = stored(
-                seen.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("children") - 1)))
-                .select(F.concat("address", F.conv(place.cast("string"), 10, fan_out)).alias("address"), *taken)
+            nodes = stored(
+                seen.withColumn("place", F.explode(F.sequence(F.lit(0), (F.octet_length("children") / WIDTH).cast("int") - 1)))
+                .select(F.concat("address", F.conv(place.cast("string"), 10, fan_out)).alias("address"), child.alias("at"), *taken)
                 .join(wanted, "address", "left_semi"), "descent")
-    found = done[0]
-    for rows in done[1:]:
-        found = found.union(rows)
-    return found.select("request.*", "found", "part_root", "root", "steps")
+    return found.select("request.*", "found", "part_root", "steps")
 
 
 def verified_rows(docs: DataFrame, held: dict[str, Column] | None = None, fields: list[str] | None = None,
@@ -142,12 +146,14 @@ def verified_rows(docs: DataFrame, held: dict[str, Column] | None = None, fields
     """
     fields, held = fields or FIELDS, held or {}
     leaves = stored(docs.select(F.col(part).alias("part"), F.col(order).alias("order"),
-                                record_digest(*(F.col(f) for f in fields)).alias("leaf"),
-                                record_digest(*(held.get(f, F.col(f)) for f in fields)).alias("held")), "digests")
+                                F.unhex(record_digest(*(F.col(f) for f in fields))).alias("leaf"),
+                                F.unhex(record_digest(*(held.get(f, F.col(f)) for f in fields))).alias("held")), "digests")
     manifest = build_manifest(leaves, "part", "order", fan_out=fan_out)
     proved = proofs(manifest, manifest.leaves.select("address", "order", "held"), fan_out)
-    siblings = F.array_join(F.transform("steps", lambda s: F.concat(s["before"], s["after"])), "")
-    folded = F.aggregate("steps", F.col("held"), lambda digest, s: F.sha2(F.concat(s["before"], digest, s["after"]), 256))
-    return (proved.select(F.col("order").alias(order), F.col("found").alias("leaf"), F.col("part_root").alias("subroot"), "root",
-                          F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    root = manifest.root.select(_text(F.col("digest"))).head()
+    siblings = F.array_join(F.transform("steps", lambda s: F.concat(_text(s["before"]), _text(s["after"]))), "")
+    folded = F.aggregate("steps", _text(F.col("held")),
+                         lambda digest, s: F.sha2(F.concat(_text(s["before"]), digest, _text(s["after"])), 256))
+    return (proved.select(F.col("order").alias(order), _text(F.col("found")).alias("leaf"), _text(F.col("part_root")).alias("subroot"),
+                          F.lit(root and root[0]).cast("string").alias("root"), F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))

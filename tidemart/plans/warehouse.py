@@ -167,7 +167,7 @@ class IngestError(RuntimeError):
     """Raised when an export could not be loaded; the warehouse stays as it was."""
 
 
-def _build_and_check(wh: Warehouse, names: list[str], strict: bool) -> RefreshResult:
+def build_and_check(wh: Warehouse, names: list[str], strict: bool) -> RefreshResult:
     """Build the models in the given order, then check them and store the report."""
     for name in names:
         wh.build(name)
@@ -189,7 +189,7 @@ def refresh(spark: SparkSession, source_root: str, location: str, prefix: str =
     """
     wh = Warehouse(spark, location, prefix)
     wh.register_sources(source_root)
-    return _build_and_check(wh, [m.name for m in MODELS], strict)
+    return build_and_check(wh, [m.name for m in MODELS], strict)
 
 
 def refresh_from_exports(spark: SparkSession, exports: str, load_date: str | dict[str, str],
@@ -209,7 +209,7 @@ def refresh_from_exports(spark: SparkSession, exports: str, load_date: str | dic
         raise IngestError(f"exports not loaded: {', '.join(failed)}")
     load_seed(spark, f"{exports.rstrip('/')}/{CATEGORY_LOOKUP}.csv", wh.namespace("raw"),
               CATEGORY_LOOKUP, wh.location)
-    return _build_and_check(wh, [m.name for m in MODELS], strict)
+    return build_and_check(wh, [m.name for m in MODELS], strict)
 
 
 def rebuild(spark: SparkSession, location: str, names: list[str] | None = None,
@@ -223,7 +223,7 @@ def rebuild(spark: SparkSession, location: str, names: list[str] | None = None,
     if unknown:
         raise ValueError(f"unknown models: {', '.join(unknown)}")
     wh = Warehouse(spark, location, prefix)
-    return _build_and_check(wh, [m.name for m in MODELS if m.name in set(chosen)], strict)
+    return build_and_check(wh, [m.name for m in MODELS if m.name in set(chosen)], strict)
 
 
 def audit_objects(wh: Warehouse) -> DataFrame:

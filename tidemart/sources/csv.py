@@ -50,8 +50,9 @@ class ExportFiles:
     line_end: str
 
 
-def _export_files(spark: SparkSession, path: str, sep: str, encoding: str) -> list[ExportFiles]:
-    """The files of an export by their first line, empty ones left out."""
+def export_files(spark: SparkSession, path: str | list[str], sep: str = ",",
+                 encoding: str = "UTF-8") -> list[ExportFiles]:
+    """The files of one or more exports by their first line, empty ones left out."""
     lines = spark.read.option("lineSep", "\n").text(path)
     names = lines.inputFiles()
     if len(names) == 1:
@@ -78,10 +79,18 @@ def _export_files(spark: SparkSession, path: str, sep: str, encoding: str) -> li
 def read_header(spark: SparkSession, path: str, sep: str = ",",
                 encoding: str = "UTF-8") -> list[str] | None:
     """The header fields as written (duplicates kept), or None for an empty export."""
-    files = _export_files(spark, path, sep, encoding)
+    files = export_files(spark, path, sep, encoding)
     return files[0].header if files else None
 
 
+def scan_files(spark: SparkSession, files: ExportFiles, sep: str = ",",
+               encoding: str = "UTF-8") -> DataFrame:
+    """The records of files with one header as ``_c0``, ``_c1``, ... in the order of the files' columns."""
+    schema = StructType([StructField(f"_c{i}", StringType(), True) for i in range(len(files.header))])
+    return (spark.read.options(**csv_options(sep, encoding, files.line_end))
+            .option("header", "true").option("enforceSchema", "true").schema(schema).csv(files.paths))
+
+
 def scan_csv(spark: SparkSession, path: str, sep: str = ",",
              encoding: str = "UTF-8") -> DataFrame:
     """All-text table of the export's records, columns named by the header as written.
@@ -89,17 +98,14 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",",
     Columns of several files are matched by name, in the order of the first file. The schema is
     given explicitly (every column a string), so nothing is inferred.
     """
-    files = _export_files(spark, path, sep, encoding)
+    files = export_files(spark, path, sep, encoding)
     if not files:
         raise ValueError(f"{path} is empty: no header")
     names, parts = files[0].header, []
     for same in files:
         if sorted(same.header) != sorted(names):
             raise MixedColumns(f"{same.paths[0]} has columns {same.header}; others have {names}")
-        schema = StructType([StructField(f"_c{i}", StringType(), True) for i in range(len(names))])
-        df = (spark.read.options(**csv_options(sep, encoding, same.line_end))
-              .option("header", "true").option("enforceSchema", "true").schema(schema)
-              .csv(same.paths))
+        df = scan_files(spark, same, sep, encoding)
         order = range(len(names)) if same.header == names else map(same.header.index, names)
         parts.append(df.select(*(f"_c{i}" for i in order)).toDF(*names))
     return reduce(DataFrame.union, parts)
@@ -133,15 +139,8 @@ CONTRACT_RULES = ["missing_file", "no_header", "empty_column_name", "duplicate_c
                   "missing_required_columns", "no_records"]
 
 
-def check_export(spark: SparkSession, path: str, required: list[str], sep: str = ",",
-                 encoding: str = "UTF-8") -> str:
-    """``pass`` or the first failing rule, in the order of :data:`CONTRACT_RULES`."""
-    try:
-        header = read_header(spark, path, sep, encoding)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return "missing_file"
-        raise
+def header_fault(header: list[str] | None, required: list[str]) -> str | None:
+    """The first rule that a header breaks, if any."""
     if header is None:
         return "no_header"
     names = [normalize_name(h) for h in header]
@@ -151,6 +150,21 @@ def check_export(spark: SparkSession, path: str, required: list[str], sep: str =
         return "duplicate_columns"
     if any(r not in set(names) for r in required):
         return "missing_required_columns"
+    return None
+
+
+def check_export(spark: SparkSession, path: str, required: list[str], sep: str = ",",
+                 encoding: str = "UTF-8") -> str:
+    """``pass`` or the first failing rule, in the order of :data:`CONTRACT_RULES`."""
+    try:
+        header = read_header(spark, path, sep, encoding)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return "missing_file"
+        raise
+    fault = header_fault(header, required)
+    if fault:
+        return fault
     if scan_csv(spark, path, sep, encoding).isEmpty():
         return "no_records"
     return "pass"

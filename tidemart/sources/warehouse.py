@@ -70,6 +70,24 @@ def register_external(spark: SparkSession, namespace: str, name: str, path: str,
     return spark.table(qualified(namespace, name))
 
 
+def register_partitioned(spark: SparkSession, namespace: str, name: str, path: str, columns: list[str],
+                         partition: str, values: list) -> DataFrame:
+    """Register the folders ``<partition>=<value>`` of ``path``, all text, as a table of these ``columns``.
+
+    Rows are neither copied nor read, and other folders there are no part of the table.
+    """
+    ensure_namespace(spark, namespace)
+    table = qualified(namespace, name)
+    if _require_own(spark, namespace, name):
+        spark.sql(f"DROP TABLE {table}")
+    fields = ", ".join(f"`{c}` STRING" for c in [*(c for c in columns if c != partition), partition])
+    spark.sql(f"CREATE TABLE {table} ({fields}) USING parquet PARTITIONED BY (`{partition}`) "
+              f"LOCATION '{path}' TBLPROPERTIES ('{OWNER_PROPERTY}' = 'true')")
+    parts = " ".join(f"PARTITION (`{partition}` = '{v}') LOCATION '{path}/{partition}={v}'" for v in values)
+    spark.sql(f"ALTER TABLE {table} ADD {parts}")
+    return spark.table(table)
+
+
 def _location(spark: SparkSession, namespace: str, name: str) -> str | None:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(namespace, name)}").collect()
     for row in rows:

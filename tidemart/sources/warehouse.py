@@ -96,6 +96,16 @@ def _location(spark: SparkSession, namespace: str, name: str) -> str | None:
     return None
 
 
+def partitioned_location(spark: SparkSession, namespace: str, name: str) -> tuple[str, str]:
+    """The folder of a partitioned table of this library and its partition column."""
+    if not _require_own(spark, namespace, name):
+        raise ValueError(f"{namespace}.{name} does not exist")
+    parts = [c.name for c in spark.catalog.listColumns(f"{namespace}.{name}") if c.isPartition]
+    if len(parts) != 1:
+        raise ValueError(f"{namespace}.{name} is not partitioned by one column")
+    return _location(spark, namespace, name), parts[0]
+
+
 def replace_table(spark: SparkSession, df: DataFrame, namespace: str, name: str,
                   location: str) -> DataFrame:
     """Create the namespace and table when missing and replace the table's contents in full.

@@ -121,8 +121,8 @@ PRODUCT_COLUMNS = ["product_id", "product_category_name_pt", "product_category_n
                    "product_width_cm"]
 
 
-def _select(model: str, source: DataFrame) -> DataFrame:
-    return source.selectExpr(*[f"{expr} AS {name}" for expr, name in STAGING_SELECTS[model][1]])
+def _select(model: str, source: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return source.selectExpr(*[f"{expr} AS {name}" for expr, name in STAGING_SELECTS[model][1]], *keep)
 
 
 def stage_orders(raw_orders: DataFrame) -> DataFrame:
@@ -160,7 +160,8 @@ def stage_category_translation(lookup: DataFrame) -> DataFrame:
     return _select("stg_category_translation", lookup)
 
 
-def stage_products(raw_products: DataFrame, staged_lookup: DataFrame) -> DataFrame:
+def stage_products(raw_products: DataFrame, staged_lookup: DataFrame,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Seven integer measures, ``*_lenght`` renamed, English category or ``'unknown'``.
 
     The lookup match is exact text (case and spaces count). The lookup is a seed of a few dozen
@@ -169,12 +170,20 @@ def stage_products(raw_products: DataFrame, staged_lookup: DataFrame) -> DataFra
     lookup = staged_lookup.select(
         F.col("product_category_name").alias("_lookup_name"),
         F.col("product_category_name_english").alias("_lookup_english"))
-    products = _select("stg_products", raw_products)
+    products = _select("stg_products", raw_products, keep)
     joined = products.join(lookup, products.product_category_name_pt == lookup._lookup_name,
                            "left")
     return joined.withColumn(
         "product_category_name_en",
-        F.coalesce(F.col("_lookup_english"), F.lit("unknown"))).select(*PRODUCT_COLUMNS)
+        F.coalesce(F.col("_lookup_english"), F.lit("unknown"))).select(*PRODUCT_COLUMNS, *keep)
+
+
+def stage_model(model: str, raw: RawTables, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A staging model by name, with further columns of its raw table kept as they are."""
+    source = raw.table(STAGING_SELECTS[model][0])
+    if model == "stg_products":
+        return stage_products(source, stage_category_translation(raw.category_lookup), keep)
+    return _select(model, source, keep)
 
 
 def staging_view_sql(model: str, raw_namespace: str, staging_namespace: str) -> str:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -96,6 +97,18 @@ def _location(spark: SparkSession, namespace: str, name: str) -> str | None:
     return None
 
 
+def register_columns(spark: SparkSession, namespace: str, name: str, path: str,
+                     schema: StructType) -> DataFrame:
+    """Register existing Parquet files as a table of the columns in ``schema``; they may hold more."""
+    ensure_namespace(spark, namespace)
+    table = qualified(namespace, name)
+    if _require_own(spark, namespace, name):
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION '{path}' "
+              f"TBLPROPERTIES ('{OWNER_PROPERTY}' = 'true')")
+    return spark.table(table)
+
+
 def partitioned_location(spark: SparkSession, namespace: str, name: str) -> tuple[str, str]:
     """The folder of a partitioned table of this library and its partition column."""
     if not _require_own(spark, namespace, name):

@@ -50,6 +50,17 @@ def test_unseen_generated_pages(labeller):
     assert right / total > 0.95
 
 
+def test_stored_pages_keep_the_article_alone(spark, data_dir, labeller):
+    kept = lost = 0
+    for row in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").select("html").collect():
+        blocks = page_blocks(row.html or "")
+        for block, label in zip(blocks, labeller.labels(blocks), strict=True):
+            inside = "in article" in block.features and not any(f.startswith("hint") for f in block.features)
+            kept += label and not inside
+            lost += inside and not label
+    assert (kept, lost) == (0, 0)
+
+
 def test_odd_pages(spark, labeller):
     pages = [None, "", "plain words", "<p>unclosed <b>bold", "<article>" + "<p>Long text, indeed.</p>" * 20000, "<script>x",
              "<" * 3000, PAGE, PAGE]

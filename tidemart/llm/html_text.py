@@ -181,7 +181,7 @@ class Labeller:
         return out[::-1]
 
 
-def train(pages: list[str], rounds: int = 300, rate: float = 0.1, ridge: float = 0.02) -> Labeller:
+def train(pages: list[str], rounds: int = 300, rate: float = 0.1, ridge: float = 0.002) -> Labeller:
     """A labeller from pages whose elements carry ``data-main`` 1 (article) or 0; the nearest counts.
 
     Maximises the likelihood of the label sequences by gradient steps; the expected labels and label
@@ -233,7 +233,7 @@ def with_main_text(pages: DataFrame, labeller: Labeller | None = None, html: str
     """``pages`` with the column ``text``, the main text of each page; null and empty pages get ''.
 
     A column of that name is replaced; all rows and other columns stay. Without a ``labeller`` one is
-    trained on generated pages of common layouts.
+    trained on generated pages of common layouts. Pages count whole, however long.
     """
     labeller = labeller or train(labelled_pages())
 

@@ -61,7 +61,7 @@ class _Writer:
         elif kind == "form":
             inner = f"<label>{self.words(1, 3)}</label><input name=q><button>{self.words(1, 2)}</button>"
         elif kind == "foot":
-            inner = self.rnd.choice(["&copy; ", "", "<p>"]) + self.words(2, 20) + self.rnd.choice(["", self.links()])
+            inner = self.rnd.choice(["&copy; ", f"&copy; {self.words(1, 2)} &middot; ", "", "<p>"]) + self.words(2, 20) + self.rnd.choice(["", self.links()])
         elif kind == "comment":
             inner = "".join(f"<div>{self.words(1, 2)}</div><p>{self.words(2, 50)}</p>" for _ in range(self.rnd.randint(1, 6)))
         else:

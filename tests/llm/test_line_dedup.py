@@ -40,6 +40,13 @@ def test_line_on_about_a_tenth_of_the_pages(spark):
     assert sum("Quote" in r.text for r in got) == 15
 
 
+def test_small_hosts(spark):
+    rows = [(i, f"Menu\nstory {i}", "three", None, None) for i in range(3)]
+    rows += [(10 + i, "one text\nin two versions", "two", None, None) for i in range(2)]
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {**{i: f"story {i}" for i in range(3)}, 10: rows[3][1], 11: rows[4][1]}
+
+
 def test_counts_and_empty_table(spark):
     rows = [(i, f"Menu\nstory {i}", "a", "x", "y") for i in range(6)]
     df = spark.createDataFrame(rows, SCHEMA)

@@ -100,7 +100,7 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     """``doc_id``, ``text_key``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated`` per row.
 
     ``n_hit`` counts the words inside any occurrence of a window, each once; ``item_ids`` are the
-    items with occurring windows, as sorted text. Null and empty texts have no words and are clean.
+    items with occurring windows, as sorted text. Texts count whole, however long. Null and empty ones have no words and are clean.
     Repeated rows get equal results; rows are told apart by id and ``text_key``, a hash of the text.
     Items without text are ignored; those without an id share an empty one.
     """

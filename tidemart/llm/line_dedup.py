@@ -13,7 +13,8 @@ from tidemart.llm.frames import free_names, read_table, stored
 
 # Headers and footers stand on about a tenth of a host's pages or more, other lines on less than a twentieth.
 MAX_SHARE = 0.06
-MIN_PAGES = 5
+# Two pages may be versions of one text; what a third one repeats belongs to the host.
+MIN_PAGES = 3
 
 
 def _line_key(line: Column) -> Column:
@@ -25,7 +26,8 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "source",
     """Per host with boilerplate: ``host`` and ``line_keys``, the 64-bit keys of its boilerplate lines.
 
     A page counts once for each distinct line, surrounding blanks ignored; blank lines never count.
-    A line needs ``min_pages`` pages besides its share, so that a host of two pages keeps its text.
+    A line needs ``min_pages`` pages besides its share: on a host of up to ``min_pages / max_share`` pages (50 by
+    default) this decides, on larger ones the share. So two versions of a text on a small host keep their lines.
     The keys of a host number at most its mean distinct lines a page divided by ``max_share``.
     """
     lines = F.filter(F.split(F.col(text), "\n"), lambda x: F.trim(x) != "")
@@ -45,7 +47,7 @@ def drop_boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "sou
     """``docs`` with the boilerplate lines of each host cut out of ``text``.
 
     All rows and columns stay, also repeated rows. A null text stays null; a text made only of
-    boilerplate becomes empty; rows without a host form one host of their own. ``counts`` names two
+    boilerplate becomes empty. Texts count whole, however long; rows without a host form one host of their own. ``counts`` names two
     more columns for the lines of the text and those dropped, replacing columns of these names.
     The boilerplate keys are stored first, so that Spark knows their size and shuffles the texts
     only when the keys are too many to broadcast.

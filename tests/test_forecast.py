@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tidemart.operators.forecast import CATEGORY, forecast_categories, latest_weeks_forecast
 from tidemart.sources.tables import RawTables
 
 
-def test_error_is_well_below_that_of_the_last_week(spark, data_dir):
-    found = latest_weeks_forecast(RawTables(spark, f"{data_dir}/sf0.1"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_error_is_well_below_that_of_the_last_week(spark, data_dir, scale):
+    found = latest_weeks_forecast(RawTables(spark, f"{data_dir}/{scale}"))
     assert found.error <= 0.9 * found.error_of_last_week
     rows = found.weeks.collect()
     weeks = {r.week_start for r in rows}

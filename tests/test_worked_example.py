@@ -148,10 +148,10 @@ def test_quality_suite_catches_planted_faults(spark, example_root, tmp_path):
     assert report["relationships_stg_order_items_order_id__stg_orders"] == 1  # o9
     assert report["too_early_stg_orders_order_delivered_customer_ts"] == 1               # o3
     assert report["too_early_stg_orders_order_estimated_delivery_ts"] == 1              # o5
-    assert report["negative_stg_order_items_price"] == 1             # o9 price
-    assert report["negative_stg_products_product_weight_g"] == 1             # p2 weight
+    assert report["negative_stg_order_items_amounts"] == 1             # o9 price
+    assert report["negative_stg_products_sizes"] == 1             # p2 weight
     assert report["unnamed_stg_customers_customer_unique_id"] == 1       # c4
-    assert report["negative_stg_payments_payment_installments"] == 1  # o2 instalments
+    assert report["negative_stg_payments_payments"] == 1  # o2 instalments
     assert report["not_null_dim_payment_payment_key"] == 1                 # NULL sequence
     assert report["unique_dim_review_review_key"] == 0
     built = {r.name: r.row_count for r in result.built.collect()}

@@ -3,13 +3,15 @@
 Weekly counts per category are the only input. A linear model, one for all categories, weighs a category's means
 over its latest 4, 8, 13, 26 and 52 weeks; how far these differ tells it about trends. It is fitted in one Spark ML
 job to every past week of every category and each distance from one to four weeks, with weights that fall with
-the level, since larger counts scatter more. The model is stored with its error beside that of repeating the last
+the level, since larger counts scatter more. It gives the expected count; the forecast is the middle of the counts
+likely around it, from which the actual ones differ least. The model is stored with its error beside that of repeating the last
 week.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -84,8 +86,11 @@ def forecast_categories(weekly: DataFrame, first_week: dt.date, model_path: str)
         ]).fit(history)
         model.write().overwrite().save(model_path)
         level = model.transform(latest)
+    # The median of a Poisson distribution: 0 up to a mean of log 2, then about mean + 1/3 - 0.02 / mean, rounded down.
+    middle = F.when(F.col("prediction") < math.log(2), 0.0).otherwise(
+        F.floor(F.col("prediction") + 1 / 3 - 0.02 / F.col("prediction")).cast("double"))
     weeks = F.explode(F.array(*(F.lit(first_week + dt.timedelta(days=7 * h)) for h in range(HORIZON)))).alias("week_start")
-    out = level.select("category", weeks, F.greatest("prediction", F.lit(0.0)).alias("forecast_lines"), "lines")
+    out = level.select("category", weeks, middle.alias("forecast_lines"), "lines")
     actual = weekly.where(F.col("week_start") >= F.lit(first_week)).withColumnsRenamed({"week_start": "actual_week", "lines": "actual"})
     joined = out.join(actual, F.col("category").eqNullSafe(F.col(CATEGORY)) & (F.col("week_start") == F.col("actual_week")), "left")
     error = [F.sum(F.abs(F.coalesce("actual", F.lit(0)) - F.col(c))) for c in ("forecast_lines", "lines")]

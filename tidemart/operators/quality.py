@@ -178,9 +178,10 @@ def _accepted(model: str, col: str, values: list) -> Rule:
                 values=tuple(values))
 
 
-def _rule(theme: str, model: str, columns: list[str], broken: Callable[[], Column]) -> Rule:
-    """A condition rule named by its theme, model and what it looks at."""
-    return Rule(f"{theme}_{model}_{columns[0]}", model, "condition", tuple(columns), broken=broken)
+def _rule(theme: str, model: str, columns: list[str], broken: Callable[[], Column],
+          about: str | None = None) -> Rule:
+    """A condition rule named by its theme, model and what it is about, by default its first column."""
+    return Rule(f"{theme}_{model}_{about or columns[0]}", model, "condition", tuple(columns), broken=broken)
 
 
 # Declared column and table rules of the staging, core and mart models (85).
@@ -248,21 +249,21 @@ DECLARED_RULES: list[Rule] = [
     *_nn("mart_seller_performance", "seller_id"),
 ]
 
-# What each table measures; none of it can be below zero.
-MEASURES: list[tuple[str, list[str]]] = [
-    ("stg_order_items", ["price", "freight_value"]),
-    ("stg_order_items", ["freight_value"]),
-    ("stg_payments", ["payment_value"]),
-    ("stg_payments", ["payment_installments", "payment_value"]),
-    ("stg_products", ["product_weight_g", "product_length_cm", "product_height_cm",
-                      "product_width_cm", "product_photos_qty"]),
-    ("dim_payment", ["payment_value", "payment_installments"]),
-    ("fact_order_items", ["gross_item_amount", "price", "freight_value"]),
-    ("mart_daily_sales", ["gross_revenue", "product_revenue", "freight_revenue",
-                          "avg_order_value", "order_count", "line_item_count"]),
-    ("mart_product_performance", ["gross_revenue", "product_revenue", "freight_revenue",
-                                  "order_count", "line_item_count"]),
-    ("mart_seller_performance", ["gross_revenue", "order_count", "line_item_count"]),
+# What tables measure, in the order of their columns; none of it can be below zero. Rules are named for it.
+MEASURES: list[tuple[str, str, list[str]]] = [
+    ("amounts", "stg_order_items", ["price", "freight_value"]),
+    ("freight", "stg_order_items", ["freight_value"]),
+    ("value", "stg_payments", ["payment_value"]),
+    ("payments", "stg_payments", ["payment_installments", "payment_value"]),
+    ("sizes", "stg_products", ["product_photos_qty", "product_weight_g", "product_length_cm",
+                               "product_height_cm", "product_width_cm"]),
+    ("payments", "dim_payment", ["payment_installments", "payment_value"]),
+    ("amounts", "fact_order_items", ["price", "freight_value", "gross_item_amount"]),
+    ("totals", "mart_daily_sales", ["order_count", "line_item_count", "product_revenue",
+                                    "freight_revenue", "gross_revenue", "avg_order_value"]),
+    ("totals", "mart_product_performance", ["order_count", "line_item_count", "product_revenue",
+                                            "freight_revenue", "gross_revenue"]),
+    ("totals", "mart_seller_performance", ["order_count", "line_item_count", "gross_revenue"]),
 ]
 
 # Names without which a row is of no use.
@@ -296,14 +297,14 @@ def _unusable_customer() -> Column:
     """A buyer without a sound period of activity or with a measure below zero."""
     first, last = "first_order_date", "last_order_date"
     return (F.col(first).isNull() | F.col(last).isNull() | reversed_condition(first, last)
-            | negative_condition(["lifetime_value", "avg_order_value", "total_orders",
-                                  "total_items"]))
+            | negative_condition(["total_orders", "total_items", "lifetime_value",
+                                  "avg_order_value"]))
 
 
 # Business rules over single rows (22).
 BUSINESS_RULES: list[Rule] = [
-    *(_rule("negative", m, cols, lambda cols=cols: negative_condition(cols))
-      for m, cols in MEASURES),
+    *(_rule("negative", m, cols, lambda cols=cols: negative_condition(cols), about)
+      for about, m, cols in MEASURES),
     *(_rule("unnamed", m, cols, lambda cols=cols: reduce(lambda a, b: a | b,
                                                          map(blank_condition, cols)))
       for m, cols in NAMES),

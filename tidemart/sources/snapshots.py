@@ -28,8 +28,8 @@ def land_snapshot(df: DataFrame, root: str, dataset: str,
     (rows.hint("rebalance", "load_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_date").parquet(dataset_path(root, dataset)))
-    landed = rows.sparkSession.read.parquet(dataset_path(root, dataset)).withColumn(
-        "load_date", F.col("load_date").cast("string"))
+    # With its schema given, a dataset without any rows can be read too.
+    landed = rows.sparkSession.read.schema(landed_schema(df)).parquet(dataset_path(root, dataset))
     if load_date is not None:
         landed = landed.where(F.col("load_date") == load_date)
     else:

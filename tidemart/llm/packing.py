@@ -10,6 +10,8 @@ find their place from their rank among the pieces of equal length.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import json
 import os
 import unicodedata
@@ -40,7 +42,7 @@ class WordIds(dict):
     times as fast; all other words take the tokenizer's own way.
     """
 
-    def __init__(self, vocabulary: str, most: int = 700_000):
+    def __init__(self, vocabulary: str, most: int = 200_000):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer, self.most, self.merge = Tokenizer.from_str(vocabulary), most, _merger(json.loads(vocabulary))
@@ -132,6 +134,10 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = CAPACITY
                     yield batch_of()
                     columns, held = [[] for _ in range(7)], 0
         yield batch_of()
+        # The worker stays for later tasks; without this it would keep the memory of its words.
+        del words, columns
+        gc.collect()
+        getattr(ctypes.CDLL(None), "malloc_trim", int)(0)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tokenised, PIECES)
 

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tidemart.operators.history import apply_upserts, refresh_fact_incrementally
+from tidemart.sources.increments import IncrementalTable
 from tidemart.sources.tables import RawTables
 
 
@@ -48,3 +49,20 @@ def test_incremental_fact_equals_one_batch(spark, small_dir, tmp_path):
     rerun = refresh_fact_incrementally(raw.orders, raw.order_items, steps)
     once = refresh_fact_incrementally(raw.orders, raw.order_items, str(tmp_path / "once"))
     assert _bag(stepped) == _bag(once) == _bag(rerun)
+
+
+def test_batch_rewrites_only_the_months_it_touches(spark, tmp_path):
+    schema = "order_id string, order_status string, load_date string"
+    first = [("a", "new", "2022-01-05"), ("b", "new", "2022-02-05"), ("c", "new", "2022-03-05"), ("d", None, "odd/1:2")]
+    later = [("b", "sent", "2022-04-01"), ("e", "new", "2022-04-01"), ("e", "new", "2022-04-01")]
+    late = [("b", "paid", "2022-03-31")]
+    place = str(tmp_path / "orders")
+    table = IncrementalTable(spark, place, ["order_id"], F.lit("unused"))
+    apply_upserts(spark.createDataFrame(first, schema), ["order_id"], place)
+    before = table.parts()
+    now = apply_upserts(spark.createDataFrame(first + later, schema), ["order_id"], place)
+    after = table.parts()
+    assert {p for p in after if after[p] != before.get(p)} == {"2022-02", "2022-04"}
+    assert _bag(now) == Counter([first[0], first[2], first[3], later[0], later[1]])
+    # An export that arrives after a newer one doesn't bring back the older row.
+    assert _bag(apply_upserts(spark.createDataFrame(first + later + late, schema), ["order_id"], place)) == _bag(now)

@@ -69,16 +69,22 @@ def apply_upserts(source: DataFrame, keys: list[str], location: str) -> DataFram
     time in ascending order, because a later load date always wins. Re-running finds no
     pending date and leaves the table as it is.
     """
-    table = IncrementalTable(source.sparkSession, location)
+    table = _versions_table(source.sparkSession, location, keys)
     todo = pending_dates(source, table.applied_dates())
-    current = table.state()
     if not todo:
-        if current is None:
-            return source.limit(0)
-        return current
-    batch = source.where(F.col("load_date").isin(todo))
-    merged = batch if current is None else current.unionByName(batch)
-    return table.commit(latest_per_key(merged, keys), todo)
+        current = table.state()
+        return source.limit(0) if current is None else current
+    return _upsert(table, source.where(F.col("load_date").isin(todo)), todo)
+
+
+def _versions_table(spark: SparkSession, location: str, keys: list[str]) -> IncrementalTable:
+    """Current rows by key, stored by the month in which the key first landed."""
+    return IncrementalTable(spark, location, keys, F.substring("load_date", 1, 7))
+
+
+def _upsert(table: IncrementalTable, batch: DataFrame, load_dates: list[str]) -> DataFrame:
+    return table.merge(latest_per_key(batch, table.keys), load_dates,
+                       lambda old, new: latest_per_key(old.unionByName(new), table.keys))
 
 
 def current_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -250,16 +256,16 @@ def refresh_fact_incrementally(raw_orders: DataFrame, raw_items: DataFrame,
     """Apply newly landed load dates to the incremental fact and return the fact.
 
     Current orders and current lines are kept as upserted state tables. Only orders touched by
-    the new landings (a new or changed order, or a new line) are recomputed; the rest of the
-    fact is carried over. A line landing before its order joins once the order lands. The two
+    the new landings (a new or changed order, or a new line) are recomputed. All three tables
+    rewrite only the months that hold them. A line landing before its order joins once the order lands. The two
     sources keep separate lists of applied dates, so one may lag behind the other, and a job
     stopped between its commits picks up what the fact has not seen.
     """
     spark = raw_orders.sparkSession
     root = location.rstrip("/")
-    order_table = IncrementalTable(spark, f"{root}/orders")
-    line_table = IncrementalTable(spark, f"{root}/lines")
-    fact_table = IncrementalTable(spark, f"{root}/fact")
+    order_table = _versions_table(spark, f"{root}/orders", ["order_id"])
+    line_table = _versions_table(spark, f"{root}/lines", FACT_KEYS)
+    fact_table = IncrementalTable(spark, f"{root}/fact", ["order_id"], F.date_format("order_date", "yyyy-MM"))
     applied = fact_table.applied_dates()
     order_dates = pending_dates(raw_orders, _of_source("orders", applied))
     line_dates = pending_dates(raw_items, _of_source("lines", applied))
@@ -270,23 +276,15 @@ def refresh_fact_incrementally(raw_orders: DataFrame, raw_items: DataFrame,
 
     new_orders = raw_orders.where(F.col("load_date").isin(order_dates))
     new_lines = raw_items.where(F.col("load_date").isin(line_dates))
-    old_orders, old_lines = order_table.state(), line_table.state()
-    orders_now = latest_per_key(new_orders if old_orders is None
-                                else old_orders.unionByName(new_orders), ["order_id"])
-    lines_now = latest_per_key(new_lines if old_lines is None
-                               else old_lines.unionByName(new_lines), FACT_KEYS)
-    orders_now = order_table.commit(orders_now, order_dates)
-    lines_now = line_table.commit(lines_now, line_dates)
+    orders_now = _upsert(order_table, new_orders, order_dates)
+    lines_now = _upsert(line_table, new_lines, line_dates)
 
     touched = (new_orders.select("order_id").unionByName(new_lines.select("order_id"))
                .distinct())
     recomputed = _fact_rows(lines_now.join(touched, "order_id", "left_semi"),
                             orders_now.join(touched, "order_id", "left_semi"))
-    previous = fact_table.state()
-    kept = (previous.join(touched, "order_id", "left_anti") if previous is not None
-            else None)
-    fact = recomputed if kept is None else kept.unionByName(recomputed)
-    return fact_table.commit(fact, todo)
+    return fact_table.merge(
+        recomputed, todo, lambda old, new: old.join(touched, "order_id", "left_anti").unionByName(new))
 
 
 def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:

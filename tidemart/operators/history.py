@@ -246,7 +246,7 @@ def _fact_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
         (F.col("price") + F.col("freight_value")).cast(TOTAL).alias("gross_item_amount"))
 
 
-def _of_source(source: str, applied: set[str]) -> set[str]:
+def dates_of(source: str, applied: set[str]) -> set[str]:
     """The dates applied from one source; the fact's log names both source and date."""
     return {d.removeprefix(f"{source} ") for d in applied if d.startswith(f"{source} ")}
 
@@ -267,8 +267,8 @@ def refresh_fact_incrementally(raw_orders: DataFrame, raw_items: DataFrame,
     line_table = _versions_table(spark, f"{root}/lines", FACT_KEYS)
     fact_table = IncrementalTable(spark, f"{root}/fact", ["order_id"], F.date_format("order_date", "yyyy-MM"))
     applied = fact_table.applied_dates()
-    order_dates = pending_dates(raw_orders, _of_source("orders", applied))
-    line_dates = pending_dates(raw_items, _of_source("lines", applied))
+    order_dates = pending_dates(raw_orders, dates_of("orders", applied))
+    line_dates = pending_dates(raw_items, dates_of("lines", applied))
     todo = [f"orders {d}" for d in order_dates] + [f"lines {d}" for d in line_dates]
     if not todo:
         current = fact_table.state()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.numeric import TOTAL, ratio_half_up
 from tidemart.operators.bi import dashboards, repeat_flag
 from tidemart.operators.core import core
-from tidemart.operators.marts import marts
+from tidemart.operators.marts import marts, marts_over_stored_fact
 from tidemart.operators.ranking import global_positions, quantile_group
 from tidemart.operators.staging import stage_orders, staging
 from tidemart.session import checkpoint_root
@@ -316,7 +316,7 @@ def order_payment_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_mart_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each mart's gross total against the fact's."""
-    m = marts(spark, root)
+    m = marts_over_stored_fact(spark, root)
     return build_reconcile_mart_totals(m.core.fact_order_items, [
         ("mart_daily_sales", m.daily_sales, "gross_revenue"),
         ("mart_product_performance", m.product_performance, "gross_revenue"),

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemart.operators import quality as Q
-from tidemart.operators.bi import dashboards, repeat_flag, top_rows
+from tidemart.operators.bi import Dashboards, dashboards, repeat_flag, top_rows
 from tidemart.operators.core import core
-from tidemart.operators.marts import marts
+from tidemart.operators.marts import marts, marts_over_stored_fact
 from tidemart.operators.staging import ORDER_STATUSES, staging
 
 
@@ -195,8 +195,8 @@ def count_parity(pairs: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
 
 def audit_count_parity(spark: SparkSession, root: str) -> DataFrame:
     """Each dashboard view's row count against its mart's."""
-    views = dashboards(spark, root)
-    m = views.marts
+    m = marts_over_stored_fact(spark, root)
+    views = Dashboards(m)
     return count_parity([
         ("bi_daily_sales_overview", m.daily_sales, views.daily_sales_overview),
         ("bi_product_performance", m.product_performance, views.product_performance),

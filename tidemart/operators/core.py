@@ -115,10 +115,14 @@ def build_fact_order_items(stg_order_items: DataFrame, stg_orders: DataFrame) ->
 
 
 class Core:
-    """Core models over a staging layer, built lazily."""
+    """Core models over a staging layer, built lazily.
 
-    def __init__(self, stg: Staging):
+    ``fact`` is a stored copy of the fact, if there is one, for jobs that read it several times.
+    """
+
+    def __init__(self, stg: Staging, fact: DataFrame | None = None):
         self.stg = stg
+        self.fact = fact
 
     @property
     def dim_customer(self) -> DataFrame:
@@ -146,6 +150,8 @@ class Core:
 
     @property
     def fact_order_items(self) -> DataFrame:
+        if self.fact is not None:
+            return self.fact
         return build_fact_order_items(self.stg.order_items, self.stg.orders)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.numeric import TOTAL, ratio_half_up
 from tidemart.operators.core import CORE_SQL_CTES, Core, core
+from tidemart.session import work_dir
 
 
 def _total(col: str) -> Column:
@@ -174,6 +175,15 @@ def marts(spark: SparkSession, root: str) -> Marts:
     return Marts(core(spark, root))
 
 
+def marts_over_stored_fact(spark: SparkSession, root: str) -> Marts:
+    """As :func:`marts`, with the fact written once to the working folder and read by every mart."""
+    models = core(spark, root)
+    path = work_dir(spark, "fact_order_items")
+    models.fact_order_items.write.parquet(path)
+    stored = spark.read.schema(models.fact_order_items.schema).parquet(path)
+    return Marts(Core(models.stg, stored))
+
+
 def mart_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Orders, lines, revenues and average order value per purchase day."""
     return marts(spark, root).daily_sales

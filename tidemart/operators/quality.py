@@ -4,9 +4,9 @@ Two forms are offered:
 
 * check functions (``find_*``) that return the offending rows of one table, for inspection;
 * a rule suite: rules are plain data (:class:`Rule`), and :func:`evaluate_rules` turns a list
-  of them into one report DataFrame. All row-level rules of a model are fused into a single
-  aggregation of conditional counts, so each model is scanned once however many rules it has;
-  uniqueness and relationship rules each need their own grouping or anti join.
+  of them into one report DataFrame. It scans each model twice, however many rules it has: once
+  to count the rows that break row-level rules, and once for the keys that uniqueness and
+  relationship rules compare, which all meet in one shuffle.
 """
 
 from __future__ import annotations
@@ -338,32 +338,57 @@ def _row_condition(rule: Rule) -> Column:
     raise ValueError(f"not a row-level rule: {rule.kind}")
 
 
-def _group_failures(rule: Rule, models: Mapping[str, DataFrame]) -> DataFrame:
-    df = models[rule.model]
-    if rule.kind == "unique":
-        offending = find_duplicate_values(df, rule.columns[0])
-    elif rule.kind == "unique_combination":
-        offending = find_duplicate_combinations(df, list(rule.columns))
-    elif rule.kind == "relationships":
-        offending = find_orphans(df.select(*rule.columns), rule.columns[0],
-                                 models[rule.parent], rule.parent_column)
-    else:
-        raise ValueError(f"not a grouped rule: {rule.kind}")
-    return offending.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(rule.name).alias("rule_name"), "failures")
+def _key_entry(number: int, columns: tuple[str, ...], parent: bool, nulls: bool) -> Column:
+    """What a row says to a rule: its key as text, and whether the row is a parent. NULL keys say
+    nothing unless ``nulls``."""
+    entry = F.struct(F.lit(number).alias("rule"),
+                     F.array(*(F.col(c).cast("string") for c in columns)).alias("key"),
+                     F.lit(parent).alias("parent"))
+    return entry if nulls else F.when(F.col(columns[0]).isNotNull(), entry)
+
+
+def count_key_failures(models: Mapping[str, DataFrame], rules: list[Rule]) -> DataFrame:
+    """``rule_name`` and ``failures`` of uniqueness and relationship rules that met any key.
+
+    Rows of all models are taken apart into (rule, key) entries, which are counted together: a key
+    met twice breaks a uniqueness rule, and one without a parent row breaks a relationship with
+    each of its rows. Tasks add up equal entries first, so a key that very many rows share reaches
+    the shuffle once from each.
+    """
+    entries: dict[str, list[Column]] = {}
+    for number, rule in enumerate(rules):
+        if rule.kind not in ("unique", "unique_combination", "relationships"):
+            raise ValueError(f"not a rule about keys: {rule.kind}")
+        entries.setdefault(rule.model, []).append(
+            _key_entry(number, rule.columns, False, rule.kind == "unique_combination"))
+        if rule.kind == "relationships":
+            entries.setdefault(rule.parent, []).append(
+                _key_entry(number, (rule.parent_column,), True, False))
+    met = reduce(DataFrame.unionByName, [
+        models[model].select(F.explode(F.array(*said)).alias("entry"))
+        .where("entry is not null").select("entry.*") for model, said in entries.items()])
+    keys = met.groupBy("rule", "key").agg(F.count_if(~F.col("parent")).alias("n"),
+                                          F.bool_or("parent").alias("known"))
+    related = F.col("rule").isin([i for i, r in enumerate(rules) if r.kind == "relationships"])
+    broken = (F.when(related, F.when(F.col("known"), 0).otherwise(F.col("n")))
+              .otherwise((F.col("n") > 1).cast("bigint")))
+    names = F.array(*(F.lit(r.name) for r in rules))
+    return (keys.groupBy("rule").agg(F.sum(broken).alias("failures"))
+            .select(names[F.col("rule")].alias("rule_name"), "failures"))
 
 
 def evaluate_rules(models: Mapping[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """Report with one row per rule: rule_name, model, rule_type, column_names, failures,
     severity and status (``pass`` or ``fail``; ``info`` rules never fail)."""
     spark = next(iter(models.values())).sparkSession
-    parts: list[DataFrame] = []
     row_rules: dict[str, list[Rule]] = {}
+    key_rules: list[Rule] = []
     for rule in rules:
         if rule.kind in ("not_null", "accepted_values", "condition"):
             row_rules.setdefault(rule.model, []).append(rule)
         else:
-            parts.append(_group_failures(rule, models))
+            key_rules.append(rule)
+    parts = [count_key_failures(models, key_rules)] if key_rules else []
     for model, model_rules in row_rules.items():
         parts.append(count_failures(models[model],
                                     {r.name: _row_condition(r) for r in model_rules},
@@ -373,7 +398,8 @@ def evaluate_rules(models: Mapping[str, DataFrame], rules: list[Rule]) -> DataFr
         [(r.name, r.model, r.kind, ",".join(r.columns), r.severity) for r in rules],
         "rule_name string, model string, rule_type string, column_names string, "
         "severity string")
-    report = meta.join(F.broadcast(failures), "rule_name", "left")
+    # A rule about keys that no row has is missing among the counts.
+    report = meta.join(F.broadcast(failures), "rule_name", "left").fillna(0, "failures")
     status = (F.when(F.col("severity") == "info", F.lit("info"))
               .when(F.col("failures") > 0, F.lit("fail")).otherwise(F.lit("pass")))
     return report.select("rule_name", "model", "rule_type", "column_names",

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tidemart.sources.snapshots import landed_schema
+from tidemart.sources.snapshots import land_snapshot, landed_schema
 from tidemart.sources.tables import RawTables
 from tidemart.streaming.daily_orders import run_daily_orders
 from tidemart.streaming.seller_sales import run_seller_sales
@@ -51,3 +51,10 @@ def test_daily_orders(spark, small_dir, tmp_path):
     late = spark.read.parquet(f"{work}/late_rows").count()
     assert late == dated.where(~F.coalesce(on_time, F.lit(False))).count() + (
         dated.limit(15).where(~F.coalesce(on_time, F.lit(False))).count())
+
+
+def test_tables_without_rows(spark, small_dir, tmp_path):
+    raw = RawTables(spark, small_dir)
+    for name, rows, run in (("orders", raw.orders, run_daily_orders), ("lines", raw.order_items, run_seller_sales)):
+        land_snapshot(rows.limit(0), str(tmp_path), name)
+        assert run(spark, f"{tmp_path}/{name}", landed_schema(rows), f"{tmp_path}/{name}_work").count() == 0

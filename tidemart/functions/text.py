@@ -6,6 +6,7 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 from __future__ import annotations
 
 import re
+import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,18 @@ def clean_upper(col: Column | str) -> Column:
     return F.upper(F.trim(c))
 
 
+# Latin letters that Unicode takes apart into a letter and marks.
+_ACCENTED = [chr(c) for block in (range(0xC0, 0x250), range(0x1E00, 0x1F00)) for c in block
+             if len(unicodedata.normalize("NFD", chr(c))) > 1]
+
+
+def without_accents(col: Column | str) -> Column:
+    """Latin letters without their accents, whether these are part of the letter or marks after it."""
+    c = F.col(col) if isinstance(col, str) else col
+    plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+    return F.regexp_replace(F.translate(c, "".join(_ACCENTED), plain), "\\p{M}+", "")
+
+
 def utf8_prefix(col: Column | str, max_bytes: int) -> Column:
     """The longest prefix of whole characters whose UTF-8 encoding fits ``max_bytes``.
 

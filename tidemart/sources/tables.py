@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_ORDERS = "raw_orders"
 RAW_ORDER_ITEMS = "raw_order_items"
@@ -47,13 +48,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass
 class RawTables:
-    """Lazy handles on the raw tables of one folder; nothing is read until a plan runs."""
+    """Lazy handles on the raw tables of one folder; nothing is read until a plan runs.
+
+    With ``until``, they hold only what had landed by the end of that date. The lookup is undated.
+    """
 
     spark: SparkSession
     root: str
+    until: str | None = None
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        rows = read_table(self.spark, self.root, name)
+        if self.until is None or name == CATEGORY_LOOKUP:
+            return rows
+        return rows.where(F.col("load_date") <= self.until)
 
     @property
     def orders(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.streaming.seen import remember, run_batches, write_batch
+from tidemart.streaming.seen import read_batches, remember, run_batches, write_batch
 
 LATE_AFTER_DAYS = 7
 
@@ -42,5 +42,5 @@ def run_daily_orders(spark: SparkSession, landing: str, schema: StructType, work
                     f"{work}/counts", batch_id)
 
     run_batches(spark, landing, schema, f"{work}/checkpoint", add, max_files_per_trigger)
-    return (spark.read.parquet(f"{work}/counts").groupBy("order_date")
+    return (read_batches(spark, f"{work}/counts", "order_date date, orders bigint").groupBy("order_date")
             .agg(F.sum("orders").alias("orders")))

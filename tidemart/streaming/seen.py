@@ -23,6 +23,13 @@ def write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) ->
      .parquet(path))
 
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows stored in ``path`` by all batches; none if there was no batch yet."""
+    written = spark.createDataFrame([], f"{schema}, batch_id bigint")
+    written.write.mode("append").partitionBy("batch_id").parquet(path)  # the folder exists from now on
+    return spark.read.schema(schema).parquet(path)
+
+
 def remember(batch: DataFrame, day: str, path: str, batch_id: int) -> DataFrame:
     """The distinct rows of ``batch`` that no other batch has stored in ``path``; stores them.
 

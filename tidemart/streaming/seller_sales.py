@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.streaming.seen import remember, run_batches, write_batch
+from tidemart.streaming.seen import read_batches, remember, run_batches, write_batch
 
 
 def run_seller_sales(spark: SparkSession, landing: str, schema: StructType, work: str,
@@ -30,6 +30,7 @@ def run_seller_sales(spark: SparkSession, landing: str, schema: StructType, work
                     f"{work}/totals", batch_id)
 
     run_batches(spark, landing, schema, f"{work}/checkpoint", add, max_files_per_trigger)
-    return spark.read.parquet(f"{work}/totals").groupBy("seller_id").agg(
+    totals = read_batches(spark, f"{work}/totals", "seller_id string, lines bigint, product_revenue decimal(28,2)")
+    return totals.groupBy("seller_id").agg(
         F.sum("lines").alias("lines"),
         F.sum("product_revenue").cast("decimal(38,2)").alias("product_revenue"))

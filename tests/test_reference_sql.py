@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 
 from compare import diff_rows, duck_over, rows_of_duckdb, rows_of_spark
-from tidemart.operators import analytics, behaviour, bi, core, history, marts, staging, trade
+from tidemart.operators import analytics, behaviour, bi, core, history, marts, phrases, staging, trade
 
 CASES = []
 for module, sqls in [(staging, staging.STAGING_SQL), (core, core.CORE_SQL),
                      (marts, marts.MART_SQL), (bi, bi.BI_SQL), (bi, bi.TOP_SQL),
                      (analytics, analytics.ANALYTICS_SQL),
                      (behaviour, behaviour.BEHAVIOUR_SQL), (history, history.HISTORY_SQL),
-                     (trade, trade.TRADE_SQL)]:
+                     (trade, trade.TRADE_SQL), (phrases, phrases.PHRASE_SQL)]:
     for name, sql in sqls.items():
         CASES.append((module, name, sql))
 

@@ -111,6 +111,15 @@ def test_comparisons_grow_with_a_family_and_not_with_its_square(spark, monkeypat
     assert counts[1] < 5 * counts[0]
 
 
+def test_shingles_are_counted_in_every_document(spark):
+    rare, common = 1 << 50, 1 << 60
+    sets = spark.range(12_000, numPartitions=20).selectExpr("id AS doc_id", "id = 7 AS first").rdd.map(
+        lambda r: (r.doc_id, bytearray(np.array([rare, common] if r.first else [common], np.uint64).tobytes())))
+    counts = near_dedup._shingle_counts(spark.createDataFrame(sets, "doc_id long, shingles binary"))
+    shift = 64 - near_dedup.COUNTED_BITS
+    assert (counts[rare >> shift], counts[common >> shift], counts.sum()) == (1, 12_000, 12_001)
+
+
 def test_long_chains_need_few_rounds(spark, monkeypatch):
     labels = []
     monkeypatch.setattr(near_dedup, "stored", lambda df, label, keep=near_dedup.stored: labels.append(label) or keep(df, label))

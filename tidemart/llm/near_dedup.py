@@ -35,9 +35,9 @@ BANDS = 25
 BAND_ROWS = 5
 # A bucket of so many members compares them all, a larger one with its centre.
 SMALL_BUCKET = 8
-# The frequency of shingles is estimated on about so many documents, by so many leading bits. It only
-# sets the order in which shingles are looked at, so an estimate loses no pair.
-COUNTED_DOCUMENTS, COUNTED_BITS = 5000, 20
+# Shingles are counted by so many leading bits. The counts only set the order in which shingles are looked at, so
+# shingles that share these bits lose no pair.
+COUNTED_BITS = 20
 # Words of 64 bits in the parities of a set.
 PARITIES = 4
 
@@ -162,18 +162,20 @@ def next_pairs(members: DataFrame, roots: DataFrame, done: DataFrame) -> DataFra
 
 
 def _shingle_counts(sets: DataFrame) -> np.ndarray:
-    """How often shingles occur in a sample of ``sets``, by their leading bits."""
+    """How many of the ``sets`` hold shingles with each value of the leading bits."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(1 << COUNTED_BITS, np.int64)
         for batch in batches:
             for row in batch["shingles"]:
-                slot, n = np.unique(np.frombuffer(row.as_py(), np.uint64) >> np.uint64(64 - COUNTED_BITS),
-                                    return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(n)], ["slot", "n"])
-
-    every = 1 + sets.count() // COUNTED_DOCUMENTS
-    found = (sets.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("shingles")
-             .mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(1 << COUNTED_BITS, np.int32)
+                n[np.unique(np.frombuffer(row.as_py(), np.uint64) >> np.uint64(64 - COUNTED_BITS))] += 1
+        slot = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n[slot])], ["slot", "n"])
+
+    # A task hands on one row for each value it met, so few tasks keep the shuffle small however many sets there are.
+    tasks = sets.sparkSession.sparkContext.defaultParallelism
+    found = (sets.select("shingles").coalesce(tasks).mapInArrow(counted, "slot long, n long")
+             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
     counts[found["slot"].to_numpy(np.int64)] = found["n"]
     return counts
 

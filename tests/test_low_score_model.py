@@ -15,4 +15,6 @@ def test_ranks_as_well_as_failed_deliveries(spark, data_dir, tmp_path):
     test = labelled_orders(raw).where(is_test_order(F.col("order_id")))
     by_rule = BinaryClassificationEvaluator(rawPredictionCol="failed_delivery").evaluate(test)
     assert model.predictions.count() == test.count()
+    # Orders are scored from the stored features, not from raw tables joined again.
+    assert not any("/raw_" in path for path in model.predictions.inputFiles())
     assert model.test_auc >= by_rule - 0.02, (model.test_auc, by_rule)

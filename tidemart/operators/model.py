@@ -97,8 +97,13 @@ class LowScoreModel:
 
 
 def train_low_score_model(raw: RawTables, model_path: str) -> LowScoreModel:
-    """Fit on all non-test orders, score the test orders and save the fitted pipeline."""
-    data = labelled_orders(raw).withColumn("_test", is_test_order(F.col("order_id")))
+    """Fit on all non-test orders, score the test orders and save the fitted pipeline.
+
+    The features are stored once, since fitting and scoring read them several times.
+    """
+    rows, features = labelled_orders(raw), work_dir(raw.spark, "low_score_features")
+    rows.write.parquet(features)
+    data = raw.spark.read.schema(rows.schema).parquet(features).withColumn("_test", is_test_order(F.col("order_id")))
     train = data.where(~F.col("_test"))
     test = data.where(F.col("_test"))
     pipeline = Pipeline(stages=[

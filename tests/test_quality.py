@@ -49,6 +49,14 @@ def test_keys_of_a_table_are_read_once(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("FileScan") == 2
 
 
+def test_long_keys_are_compared_by_short_digests(spark):
+    rows = spark.createDataFrame([("k" * 500, "a"), ("k" * 500, None), ("k" * 499, "ka")], "id string, place string")
+    keys = [r.key for columns in (("id",), ("id", "place"))
+            for r in rows.select(quality._key_entry(0, columns, False, True).alias("entry")).select("entry.key").collect()]
+    assert {len(key) for key in keys} == {16}
+    assert keys[0] == keys[1] and len(set(keys)) == 5
+
+
 def test_tables_without_rows_pass(spark, tmp_path):
     models = {name: df.limit(0) for name, df in _models(spark, tmp_path).items()}
     assert {(r.failures, r.status) for r in quality.evaluate_rules(models, RULES).collect()} == {(0, "pass")}

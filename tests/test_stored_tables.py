@@ -23,3 +23,8 @@ def test_own_table_is_replaced(spark, tmp_path):
     for rows, schema in (([(1,)], "a int"), ([(2,), (3,)], "a int"), ([("x",)], "b string")):
         got = store.replace_table(spark, spark.createDataFrame(rows, schema), "own_raw", "t", str(tmp_path))
         assert [tuple(r) for r in got.orderBy(got.columns[0]).collect()] == rows
+
+
+def test_tables_are_stored_compactly(spark, tmp_path):
+    got = store.replace_table(spark, spark.range(5), "own_raw", "compact", str(tmp_path))
+    assert {path.endswith(".zstd.parquet") for path in got.inputFiles()} == {True}

@@ -75,7 +75,7 @@ def load_exports(spark: SparkSession, dataset: str, files: dict[str, list[str]],
     if parts:
         path = _batch_path(landing, dataset, batch)
         # Each file is read by one task, which also writes it: nothing is shuffled.
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).write.mode("overwrite").parquet(path)
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).write.mode("overwrite").parquet(path, compression=store.CODEC)
         loaded = _counts(spark.read.parquet(path))
         reconcile_counts(spark, {day: records[day] for day in sound}, loaded)
     if faults:

@@ -55,7 +55,7 @@ def erase_columns(spark: SparkSession, path: str, partition: str, keys: DataFram
         marked = rows.where(F.col(partition).isin(touched)).join(keys.withColumn("to_erase", F.lit(True)), key, "left")
         (marked.withColumns({c: F.when(F.col("to_erase").isNull(), F.col(c)) for c in columns}).select(rows.columns)
          .hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(path))
+         .partitionBy(partition).parquet(path, compression=store.CODEC))
     return Erased(total, sum(r.n for r in found), touched)
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm.frames import free_names, read_table, small, stored
+from tidemart.llm.frames import free_names, read_table, releasing, small, stored
 from tidemart.llm.hashing import BASE, mix, row_slices, shingle_hashes, text_bytes, word_hashes
 
 SHINGLE = 5
@@ -108,7 +108,7 @@ def signed(docs: DataFrame, shingle: int, bands: int, band_rows: int) -> DataFra
                     ["doc_id", "copy", "bands"])
 
     return (docs.withColumn("copy", F.unhex(F.md5("text")))
-            .mapInArrow(sign, "doc_id long, copy binary, bands array<long>"))
+            .mapInArrow(releasing(sign), "doc_id long, copy binary, bands array<long>"))
 
 
 def bucket_members(texts: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
 
     # A task hands on one row for each value it met, so few tasks keep the shuffle small however many sets there are.
     tasks = sets.sparkSession.sparkContext.defaultParallelism
-    found = (sets.select("shingles").coalesce(tasks).mapInArrow(counted, "slot long, n long")
+    found = (sets.select("shingles").coalesce(tasks).mapInArrow(releasing(counted), "slot long, n long")
              .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(1 << COUNTED_BITS, np.int64)
     counts[found["slot"].to_numpy(np.int64)] = found["n"]
@@ -223,7 +223,7 @@ def differences(pairs: DataFrame, counts: np.ndarray, least: float) -> DataFrame
     schema = "doc_id long, root long, head long, shingle long, place int, n int, d int, near boolean, early boolean, "
     schema += ", ".join(f"parity{i} long" for i in range(PARITIES))
     names = [x.split()[0] for x in schema.split(", ")]
-    return pairs.select("doc_id", "root", "head", "x", "y").mapInArrow(found, schema)
+    return pairs.select("doc_id", "root", "head", "x", "y").mapInArrow(releasing(found), schema)
 
 
 def linking_pairs(sets: DataFrame, members: DataFrame, roots: DataFrame, least: float) -> DataFrame:
@@ -256,7 +256,7 @@ def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(a, b - a), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(releasing(sets), "doc_id long, shingles binary")
 
 
 def _similarity(left: bytes, right: bytes) -> float:
@@ -278,7 +278,7 @@ def similar_pairs(sets: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
             keep = [_similarity(x.as_py(), y.as_py()) >= least for x, y in zip(batch["x"], batch["y"], strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return _with_sets(sets, pairs, "a", "b").select("a", "b", "x", "y").mapInArrow(linked, "a long, b long")
+    return _with_sets(sets, pairs, "a", "b").select("a", "b", "x", "y").mapInArrow(releasing(linked), "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -10,8 +10,6 @@ find their place from their rank among the pieces of equal length.
 
 from __future__ import annotations
 
-import ctypes
-import gc
 import json
 import os
 import unicodedata
@@ -25,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemart.llm.frames import read_table, stored
+from tidemart.llm.frames import read_table, releasing, stored
 
 CAPACITY = 4096
 END_ID = 1
@@ -134,12 +132,8 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = CAPACITY
                     yield batch_of()
                     columns, held = [[] for _ in range(7)], 0
         yield batch_of()
-        # The worker stays for later tasks; without this it would keep the memory of its words.
-        del words, columns
-        gc.collect()
-        getattr(ctypes.CDLL(None), "malloc_trim", int)(0)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tokenised, PIECES)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(releasing(tokenised), PIECES)
 
 
 class _Stock:

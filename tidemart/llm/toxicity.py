@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm.frames import free_names, read_table
+from tidemart.llm.frames import bound_batches, free_names, read_table
 from tidemart.llm.hashing import row_slices, text_bytes, word_hashes
 
 # At most this many labelled documents train the classifier.
@@ -214,6 +214,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
     empty texts get the score of a text without telling words. Without labels of both kinds the
     word lists alone decide. A column named like ``score`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     model = fit(training_sample(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                                 labels, usable, rows))
 
